@@ -104,7 +104,7 @@ def full_match(col: Column, pattern: str) -> Column:
 def like_contains(col: Column, text: str) -> Column:
     """Case-insensitive substring test where '%' and '_' in ``text`` act as wildcards."""
     escaped = text.replace("\\", "\\\\")
-    return col.ilike(F.lit(f"%{escaped}%"))
+    return col.ilike(f"%{escaped}%")
 
 
 def month_label(col: Column) -> Column:

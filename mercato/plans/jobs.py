@@ -8,11 +8,16 @@ UTC), and range reports cover the calendar year 2024.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.operators import catalog as C
 from mercato.operators import sales as S
 from mercato.plans import reports as R
-from mercato.sources.store import read_store
+from mercato.session import run_folder
+from mercato.sources.snapshot import write_table
+from mercato.sources.store import read_store, table_path
 
 AS_OF = "2024-12-31 23:59:59"
 MONTH_START = "2024-12-01 00:00:00"
@@ -94,3 +99,89 @@ def dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.sales_report(read_store(spark, folder), RANGE_FROM, RANGE_TO)
+
+
+# Catalog and audience reads. The storefront query is the one a shopper sends
+# for in-stock cotton fashion between 1,000 and 5,000 rated 4 or more.
+STOREFRONT = C.CatalogFilters(band="in-stock", price_lo=Decimal("1000.00"), price_hi=Decimal("5000.00"),
+                              category="fashion", min_rating=Decimal("4.00"), text="cotton")
+SHELF_AS_OF = "2025-01-01 00:00:00"
+
+
+def filter_availability(spark: SparkSession, folder: str) -> DataFrame:
+    return C.filter_availability(read_store(spark, folder).products)
+
+
+def filter_price(spark: SparkSession, folder: str) -> DataFrame:
+    return C.filter_price(read_store(spark, folder).products, STOREFRONT.price_lo, STOREFRONT.price_hi)
+
+
+def filter_category(spark: SparkSession, folder: str) -> DataFrame:
+    return C.filter_category(read_store(spark, folder).products, STOREFRONT.category)
+
+
+def filter_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return C.filter_rating(read_store(spark, folder).products, STOREFRONT.min_rating)
+
+
+def filter_text(spark: SparkSession, folder: str) -> DataFrame:
+    return C.filter_text(read_store(spark, folder).products, STOREFRONT.text)
+
+
+def catalog_count(spark: SparkSession, folder: str) -> DataFrame:
+    return C.catalog_count(read_store(spark, folder).products, STOREFRONT)
+
+
+def catalog_page(spark: SparkSession, folder: str) -> DataFrame:
+    return C.catalog_page(read_store(spark, folder), STOREFRONT, page=2, limit=10)
+
+
+def with_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    store = read_store(spark, folder)
+    return C.with_review_counts(store.products.select("id"), store.reviews)
+
+
+def new_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return C.new_arrivals(read_store(spark, folder), SHELF_AS_OF)
+
+
+def top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    return C.top_rated(read_store(spark, folder))
+
+
+def product_details(spark: SparkSession, folder: str) -> DataFrame:
+    return C.product_details(read_store(spark, folder))
+
+
+def product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute every rating and write the refreshed catalog; returns (id, ratings)."""
+    store = read_store(spark, folder)
+    out = run_folder(spark, "product_ratings")
+    refreshed = C.refresh_ratings(store.products, store.reviews)
+    write_table(refreshed, out, "store_products")
+    return spark.read.parquet(table_path(out, "store_products")).select("id", "ratings")
+
+
+def verified_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    store = read_store(spark, folder)
+    return C.verified_purchases(store, store.reviews.select("user_id", "product_id"))
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return C.user_profiles(read_store(spark, folder).users)
+
+
+def customer_page(spark: SparkSession, folder: str) -> DataFrame:
+    return C.customer_page(read_store(spark, folder), page=1)
+
+
+def inbox(spark: SparkSession, folder: str) -> DataFrame:
+    return C.inbox(read_store(spark, folder))
+
+
+def subscriber_list(spark: SparkSession, folder: str) -> DataFrame:
+    return C.subscriber_list(read_store(spark, folder))
+
+
+def inbox_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return C.inbox_counts(read_store(spark, folder))
