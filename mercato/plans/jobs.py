@@ -13,11 +13,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import catalog as C
+from mercato.operators import orders as O
 from mercato.operators import sales as S
 from mercato.plans import reports as R
 from mercato.session import run_folder
 from mercato.sources.snapshot import write_table
-from mercato.sources.store import read_store, table_path
+from mercato.sources.store import read_store, read_table, table_path
 
 AS_OF = "2024-12-31 23:59:59"
 MONTH_START = "2024-12-01 00:00:00"
@@ -185,3 +186,38 @@ def subscriber_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def inbox_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.inbox_counts(read_store(spark, folder))
+
+
+# Order documents and return lists. The buyers asking are those with checkout
+# carts; the order lookups are the (order, buyer) pairs of return requests.
+
+
+def order_details(spark: SparkSession, folder: str) -> DataFrame:
+    store = read_store(spark, folder)
+    return O.order_details(store, store.returns.select("order_id", "buyer_id"))
+
+
+def buyer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return O.buyer_orders(read_store(spark, folder), read_table(spark, folder, "carts"))
+
+
+def all_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return O.all_orders(read_store(spark, folder))
+
+
+def buyer_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return O.buyer_returns(read_store(spark, folder), read_table(spark, folder, "carts"))
+
+
+def return_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return O.return_queue(read_store(spark, folder))
+
+
+def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every order as a JSON document (nulls and [] kept); returns (order_id, document)."""
+    out = run_folder(spark, "order_documents")
+    docs = O.all_orders(read_store(spark, folder))
+    body = docs.withColumnRenamed("order_id", "id")
+    body.write.option("ignoreNullFields", "false").json(f"{out}/documents")
+    written = spark.read.schema(body.schema).json(f"{out}/documents")
+    return O.order_json(written.withColumnRenamed("id", "order_id"))
