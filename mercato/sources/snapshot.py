@@ -1,9 +1,11 @@
 """Writing store snapshots and side tables.
 
-A snapshot is a folder with one Parquet dataset per table and a ``_COMPLETE``
-marker written only after every table; readers treat a folder without the
-marker as unfinished. Writes never overwrite: each job run writes into a new
-folder under the shared folder (see ``mercato.session.run_folder``).
+A snapshot is a folder with one Parquet dataset per changed table and a
+``_MANIFEST`` naming where every table of the snapshot lives. Tables a job did
+not change are listed by their existing path instead of being copied, so a
+job that touches one table writes one table. The manifest is written last: a
+folder without it is an unfinished snapshot, which readers refuse. Writes
+never overwrite; each job run writes into a new folder (``run_folder``).
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.sources.store import Store, table_path
 
-MARKER = "_COMPLETE"
+MANIFEST = "_MANIFEST"
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> str:
@@ -23,32 +25,27 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_snapshot(tables: Mapping[str, DataFrame], folder: str) -> str:
-    """Write every table, then the completion marker; returns the folder."""
-    spark = None
-    for name, df in tables.items():
-        write_table(df, folder, name)
-        spark = df.sparkSession
-    if spark is not None:
-        mark_complete(spark, folder, sorted(tables))
-    return folder
+def write_snapshot(spark: SparkSession, folder: str, changed: Mapping[str, DataFrame],
+                   unchanged: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Write the changed tables, then the manifest; returns table name -> path."""
+    paths = {name: write_table(df, folder, name) for name, df in changed.items()}
+    paths.update(unchanged or {})
+    rows = sorted(paths.items())
+    spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode(
+        "errorifexists").json(f"{folder.rstrip('/')}/{MANIFEST}")
+    return paths
 
 
-def mark_complete(spark: SparkSession, folder: str, names: list[str]) -> None:
-    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.mode(
-        "errorifexists").json(f"{folder.rstrip('/')}/{MARKER}")
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
+def snapshot_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Table name -> path of a completed snapshot; raises if the manifest is missing."""
     try:
-        spark.read.schema("table_name string").json(f"{folder.rstrip('/')}/{MARKER}").limit(1).collect()
-        return True
-    except Exception:
-        return False
+        rows = spark.read.schema("table_name string, path string").json(
+            f"{folder.rstrip('/')}/{MANIFEST}").collect()
+    except Exception as exc:
+        raise RuntimeError(f"snapshot {folder} is not complete") from exc
+    return {r.table_name: r.path for r in rows}
 
 
-def read_snapshot(spark: SparkSession, folder: str, names: list[str]) -> Store:
-    """Tables of a completed snapshot, with the schemas they were written with."""
-    if not is_complete(spark, folder):
-        raise RuntimeError(f"snapshot {folder} is not complete")
-    return Store({n: spark.read.parquet(table_path(folder, n)) for n in names})
+def read_snapshot(spark: SparkSession, folder: str) -> Store:
+    """Every table of a completed snapshot, with the schema it was written with."""
+    return Store({name: spark.read.parquet(path) for name, path in snapshot_paths(spark, folder).items()})
