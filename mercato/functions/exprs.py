@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Every Unicode white-space character the trimming and blank checks remove:
-# ASCII controls 9-13, space, next line, no-break space, ogham space, the
-# en quad to hair space run, line and paragraph separators, narrow no-break
-# space, medium mathematical space, ideographic space and the byte order mark.
+# Every white-space character the trimming and blank checks remove: ASCII
+# controls 9-13, space, no-break space, ogham space, the en quad to hair space
+# run, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space and the byte order mark.
 UNICODE_SPACE_CLASS = (
-    r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+    r"[\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
     r"\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 )
 

@@ -13,11 +13,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import catalog as C
+from mercato.operators import checkout as K
 from mercato.operators import orders as O
 from mercato.operators import sales as S
 from mercato.plans import reports as R
 from mercato.session import run_folder
-from mercato.sources.snapshot import write_table
+from mercato.sources.snapshot import write_snapshot, write_table
 from mercato.sources.store import read_store, read_table, table_path
 
 AS_OF = "2024-12-31 23:59:59"
@@ -221,3 +222,26 @@ def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
     body.write.option("ignoreNullFields", "false").json(f"{out}/documents")
     written = spark.read.schema(body.schema).json(f"{out}/documents")
     return O.order_json(written.withColumnRenamed("id", "order_id"))
+
+
+# Checkout over the carts table.
+
+
+def validate_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return K.validate_carts(read_table(spark, folder, "carts"), read_store(spark, folder).products)
+
+
+def price_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return K.price_carts(read_table(spark, folder, "carts"), read_store(spark, folder).products)
+
+
+def place_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every valid cart: write new orders, lines, shipping rows and Pending payments."""
+    store = read_store(spark, folder)
+    result = K.place_orders(read_table(spark, folder, "carts"), store.products)
+    out = run_folder(spark, "place_orders")
+    write_table(result.outcomes, out, "outcomes")
+    write_snapshot(spark, f"{out}/created", {
+        "store_orders": result.orders, "order_items": result.lines,
+        "shipping_info": result.shipping, "payments": result.payments})
+    return spark.read.parquet(table_path(out, "outcomes"))

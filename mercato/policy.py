@@ -42,6 +42,8 @@ class Policy:
     top_sellers: int = 5
     range_top_products: int = 10
     page_size: int = 10
+    # Compare discount and price as text, as a store that reads money as strings would.
+    text_price_compare: bool = False
     paid_statuses: tuple = field(default=("Paid",))
     review_gate_statuses: tuple = field(default=("Paid", "Completed"))
 
