@@ -11,9 +11,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import catalog as C
 from mercato.operators import checkout as K
+from mercato.operators import lifecycle as L
 from mercato.operators import orders as O
 from mercato.operators import sales as S
 from mercato.plans import reports as R
@@ -245,3 +247,76 @@ def place_orders(spark: SparkSession, folder: str) -> DataFrame:
         "store_orders": result.orders, "order_items": result.lines,
         "shipping_info": result.shipping, "payments": result.payments})
     return spark.read.parquet(table_path(out, "outcomes"))
+
+
+# Order lifecycle over the callback and action log.
+
+
+def _replay_staged(spark: SparkSession, store, events: DataFrame, kinds, out: str, arrival_order: bool = False):
+    """Fold once into the run folder, then derive every result from the written fold."""
+    tied, folded = L.fold_events(store, events, kinds, arrival_order)
+    write_table(tied, out, "tied_events")
+    write_table(folded, out, "folded_orders")
+    return L.replay_result(store, spark.read.parquet(table_path(out, "tied_events")),
+                           spark.read.parquet(table_path(out, "folded_orders")))
+
+
+def _lifecycle(spark: SparkSession, folder: str, kinds, job: str):
+    store = read_store(spark, folder)
+    out = run_folder(spark, job)
+    result = _replay_staged(spark, store, read_table(spark, folder, "order_events"), kinds, out)
+    write_table(result.outcomes, out, "outcomes")
+    after = L.next_snapshot(store, result)
+    write_snapshot(spark, f"{out}/store", {t: after[t] for t in ("store_orders", "payments", "return_requests")})
+    write_table(result.movements, out, "stock_movements")
+    return spark.read.parquet(table_path(out, "outcomes")), out
+
+
+def settle_payments(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes, _ = _lifecycle(spark, folder, ("success",), "settle_payments")
+    return outcomes.select("seq", "order_id", "outcome")
+
+
+def abort_payments(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes, _ = _lifecycle(spark, folder, ("fail", "cancel"), "abort_payments")
+    return outcomes.select("seq", "order_id", "outcome", "payment_status")
+
+
+def apply_payment_notices(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes, _ = _lifecycle(spark, folder, ("ipn",), "apply_payment_notices")
+    return outcomes.select("seq", "order_id", "outcome")
+
+
+def change_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes, _ = _lifecycle(spark, folder, ("set_status",), "change_order_status")
+    return outcomes.select("seq", F.col("event_order_id").alias("order_id"), "outcome", "order_status",
+                           "payment_status")
+
+
+def request_returns(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes, _ = _lifecycle(spark, folder, ("return_request",), "request_returns")
+    return outcomes.select("seq", F.col("event_order_id").alias("order_id"), "outcome")
+
+
+def resolve_returns(spark: SparkSession, folder: str) -> DataFrame:
+    outcomes, _ = _lifecycle(spark, folder, ("return_approve", "return_reject"), "resolve_returns")
+    return outcomes.select("seq", "return_id", "outcome", F.col("return_status").alias("status"))
+
+
+def replay_order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the whole log; write outcomes, movements, the next snapshot and the catalog's new stock."""
+    store = read_store(spark, folder)
+    out = run_folder(spark, "replay_order_events")
+    result = _replay_staged(spark, store, read_table(spark, folder, "order_events"), L.ALL_KINDS, out)
+    write_table(result.outcomes, out, "outcomes")
+    write_table(result.movements, out, "stock_movements")
+    moves = spark.read.parquet(table_path(out, "stock_movements"))
+    replay_order = [F.col("ts"), F.col("seq"), F.col("line_id")]
+    ledger = L.stock_ledger(store.products, moves, replay_order)
+    after = L.next_snapshot(store, result).replace(
+        store_products=L.final_stock(store.products, ledger, replay_order))
+    write_table(result.final, out, "final_state")
+    write_snapshot(spark, f"{out}/store", {t: after[t] for t in (
+        "store_orders", "payments", "return_requests", "store_products")})
+    return spark.read.parquet(table_path(out, "final_state")).select(
+        "order_id", "order_status", "payment_status", "paid_at", "return_status")
