@@ -22,6 +22,8 @@ from mercato.plans import reports as R
 from mercato.session import run_folder
 from mercato.sources.snapshot import write_snapshot, write_table
 from mercato.sources.store import read_store, read_table, table_path
+from mercato.streaming import carts as SC
+from mercato.streaming import events as SE
 
 AS_OF = "2024-12-31 23:59:59"
 MONTH_START = "2024-12-01 00:00:00"
@@ -320,3 +322,22 @@ def replay_order_events(spark: SparkSession, folder: str) -> DataFrame:
         "store_orders", "payments", "return_requests", "store_products")})
     return spark.read.parquet(table_path(out, "final_state")).select(
         "order_id", "order_status", "payment_status", "paid_at", "return_status")
+
+
+# Continuous jobs, run over every file available now.
+
+
+def stream_order_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the event log as a stream; returns each touched order's state after its last event."""
+    store = read_store(spark, folder)
+    out = run_folder(spark, "stream_order_events")
+    log = SE.run_stream(spark, folder, store, out, name_filter="order_events.parquet")
+    return SE.final_states(log)
+
+
+def stream_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Place carts as a stream against the catalog read at start; returns every cart's outcome."""
+    products = read_store(spark, folder).products
+    out = run_folder(spark, "stream_carts")
+    log = SC.run_stream(spark, folder, products, out, name_filter="carts.parquet")
+    return SC.outcomes(log)

@@ -1,0 +1,54 @@
+"""Exactly-once application of micro-batches to tables in a shared folder.
+
+``foreachBatch`` may run a batch again after a failure or restart, with the
+same batch id and the same rows. Each run of a batch writes into a fresh
+attempt folder and then records a commit naming that folder; a batch whose
+commit exists is skipped, and readers only ever read committed attempts, so a
+half-written attempt is never seen and a retried batch is applied once.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+
+
+class BatchLog:
+    """Committed micro-batch outputs under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        """batch id -> folder of its committed attempt (one small row per batch)."""
+        try:
+            rows = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_commits").collect())
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return {}
+        out: dict[int, str] = {}
+        for r in sorted(rows, key=lambda r: (r.batch_id, r.path)):
+            out.setdefault(r.batch_id, r.path)
+        return out
+
+    def new_attempt(self, batch_id: int) -> str:
+        return f"{self.root}/batches/{batch_id}/{uuid.uuid4().hex}"
+
+    def commit(self, batch_id: int, path: str) -> None:
+        self.spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA).coalesce(1).write.json(
+            f"{self.root}/_commits/{batch_id}-{uuid.uuid4().hex}")
+
+    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The union of ``table`` over committed batches (those before ``before`` when given)."""
+        paths = [p for b, p in sorted(self.committed().items()) if before is None or b < before]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{p}/{table}.parquet" for p in paths])

@@ -1,0 +1,102 @@
+"""The callback and action log applied continuously, with state kept across restarts.
+
+Events are read as a stream and applied per micro-batch in arrival order
+(seq). A seq applied in any earlier batch is ignored, so redeliveries change
+nothing; no watermark is set and no state expires, since a callback may arrive
+at any age. State lives in the shared folder as per-batch deltas over the base
+snapshot: each committed batch records the new state of the orders it touched,
+the return requests it opened and the new stock of the products it moved. The
+current state of a key is its latest delta, or the base row when it has none.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mercato.operators import lifecycle as L
+from mercato.sources.schema import RAW_SCHEMAS, REQUEST_SCHEMAS
+from mercato.sources.snapshot import write_table
+from mercato.sources.store import Store, table_path
+from mercato.streaming.batches import BatchLog
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("order_status", T.StringType()),
+    T.StructField("payment_status", T.StringType()), T.StructField("paid_at", T.TimestampNTZType()),
+    T.StructField("return_status", T.StringType()), T.StructField("admin_note", T.StringType()),
+    T.StructField("resolved_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+STOCK_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("stock", T.IntegerType()),
+                             T.StructField("batch_id", T.LongType())])
+
+
+def arrival_order():
+    """Stock movements apply in event arrival order, then by line."""
+    return [F.col("seq"), F.col("line_id")]
+
+
+def _latest(df: DataFrame, key: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
+
+
+def current_store(base: Store, log: BatchLog, before: int | None = None) -> Store:
+    """The base snapshot with every committed delta (of batches before ``before``) applied."""
+    states = _latest(log.read("state", STATE_SCHEMA, before), "order_id")
+    opened = log.read("new_returns", RAW_SCHEMAS["return_requests"], before)
+    patched = L.next_snapshot(base, L.Replay(None, states, None, opened))
+    stock = _latest(log.read("stock", STOCK_SCHEMA, before), "id").withColumnRenamed("stock", "_s")
+    products = base.products.join(stock, "id", "left").select(
+        *[F.coalesce(F.col("_s"), F.col("stock")).alias("stock") if c == "stock" else F.col(c)
+          for c in base.products.columns])
+    return patched.replace(store_products=products)
+
+
+def apply_batch(spark: SparkSession, base: Store, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch once: skip it when already committed."""
+    if batch_id in log.committed():
+        return
+    attempt = log.new_attempt(batch_id)
+    applied = log.read("events", REQUEST_SCHEMAS["order_events"], batch_id).select("seq")
+    fresh = L.distinct_events(batch).join(applied, "seq", "left_anti")
+    write_table(fresh, attempt, "events")
+    fresh = spark.read.parquet(table_path(attempt, "events"))
+    store = current_store(base, log, batch_id)
+    tied, folded = L.fold_events(store, fresh, L.ALL_KINDS, arrival_order=True)
+    write_table(tied, attempt, "tied_events")
+    write_table(folded, attempt, "folded_orders")
+    result = L.replay_result(store, spark.read.parquet(table_path(attempt, "tied_events")),
+                             spark.read.parquet(table_path(attempt, "folded_orders")))
+    write_table(result.final.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt, "state")
+    write_table(result.new_returns, attempt, "new_returns")
+    write_table(result.outcomes, attempt, "outcomes")
+    write_table(result.movements, attempt, "movements")
+    moves = spark.read.parquet(table_path(attempt, "movements"))
+    ledger = L.stock_ledger(store.products, moves, arrival_order())
+    touched = ledger.select(F.col("product_id").alias("id")).distinct()
+    stock = L.final_stock(store.products.join(touched, "id", "left_semi"), ledger, arrival_order())
+    write_table(stock.select("id", "stock", F.lit(batch_id).cast("bigint").alias("batch_id")), attempt, "stock")
+    log.commit(batch_id, attempt)
+
+
+def final_states(log: BatchLog) -> DataFrame:
+    """One row per order with an applied event: its state after the last one."""
+    return _latest(log.read("state", STATE_SCHEMA), "order_id").select(
+        "order_id", "order_status", "payment_status", "paid_at", "return_status")
+
+
+def run_stream(spark: SparkSession, source_dir: str, base: Store, state_dir: str, name_filter: str | None = None,
+               max_files_per_trigger: int | None = None) -> BatchLog:
+    """Process every event file available now under ``source_dir``; resumable from ``state_dir``."""
+    reader = spark.readStream.schema(REQUEST_SCHEMAS["order_events"])
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    log = BatchLog(spark, f"{state_dir}/log")
+    query = (reader.parquet(source_dir).writeStream
+             .foreachBatch(lambda df, batch_id: apply_batch(spark, base, log, df, batch_id))
+             .option("checkpointLocation", f"{state_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return log
