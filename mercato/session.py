@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return os.path.join(shared_dir(spark), "mercato-runs", f"{job}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: it is
+    computed once, and a lost executor recomputes from the written copy
+    instead of from the sources.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
