@@ -33,6 +33,15 @@ def availability_band(stock: Column, policy: Policy = DEFAULT_POLICY) -> Column:
             .when(stock == 0, F.lit("out-of-stock")))
 
 
+def band_predicate(stock: Column, band: str, policy: Policy = DEFAULT_POLICY) -> Column:
+    """The band as a range test on stock, which the Parquet scan can use."""
+    if band == "in-stock":
+        return stock > policy.in_stock_above
+    if band == "limited-stock":
+        return (stock >= 1) & (stock <= policy.in_stock_above)
+    return stock == 0
+
+
 @dataclass(frozen=True)
 class CatalogFilters:
     """Optional storefront filters, combined with AND; an unset filter keeps everything."""
@@ -47,7 +56,7 @@ class CatalogFilters:
     def predicate(self, policy: Policy = DEFAULT_POLICY) -> Column:
         cond = F.lit(True)
         if self.band in BANDS:
-            cond = cond & (availability_band(F.col("stock"), policy) == F.lit(self.band))
+            cond = cond & band_predicate(F.col("stock"), self.band, policy)
         if self.price_lo is not None and self.price_hi is not None:
             lo = F.lit(Decimal(str(self.price_lo)))
             hi = F.lit(Decimal(str(self.price_hi)))
