@@ -76,3 +76,19 @@ def test_floor_example(spark):
                                "product_id bigint, line_id bigint, kind string, quantity int")
     mv = mv.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, line_id) AS ts")
     assert [r.stock_after for r in L.stock_ledger(prod, mv).orderBy("line_id").collect()] == [0, 5]
+
+
+def test_hot_product_spans_partitions(spark):
+    rng = random.Random(11)
+    moves = [(rng.choice(["deduct", "deduct", "restore"]), rng.randint(1, 9)) for _ in range(3000)]
+    prod = spark.createDataFrame([(1, 40), (2, 3)], "id bigint, stock int")
+    rows = [(1, i, k, q, i) for i, (k, q) in enumerate(moves)] + [(2, 0, "deduct", 5, 0)]
+    mv = spark.createDataFrame(rows, "product_id bigint, line_id bigint, kind string, quantity int, t int")
+    mv = mv.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, t) AS ts").drop("t")
+    ledger = L.stock_ledger(prod, mv)
+    got = {(r.product_id, r.line_id): r.stock_after for r in ledger.collect()}
+    expected = {(1, i): v for i, v in enumerate(_loop(40, moves))}
+    expected[(2, 0)] = 0
+    assert got == expected
+    final = {r.id: r.stock for r in L.final_stock(prod, ledger).collect()}
+    assert final == {1: expected[(1, len(moves) - 1)], 2: 0}
