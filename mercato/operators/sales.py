@@ -350,3 +350,48 @@ LOW_STOCK_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY stock, id) AS INT) AS position, id, name, stock
 FROM store_products WHERE stock <= 5
 """
+
+
+def category_monthly_sales(store: Store, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Units and line revenue per calendar month and category, over paid, not cancelled or returned orders.
+
+    Categories are compared trimmed and lower-cased, so ' Men's Fashion' and
+    'men's fashion' are one category; lines of unknown products are left out.
+    """
+    orders = paid_orders(store).where(
+        F.col("order_status").isNotNull() & ~F.col("order_status").isin("Cancelled", "Returned")
+        & F.col("created_at").isNotNull()).select(F.col("id").alias("order_id"), "created_at")
+    lines = store.items.select("id", "order_id", "product_id", "quantity", "price").join(
+        orders, "order_id").dropDuplicates(["order_id", "id"])
+    per_product = lines.groupBy(F.trunc("created_at", "month").alias("month_start"), "product_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(F.col("quantity") * F.col("price")).alias("revenue"))
+    cats = store.products.select(F.col("id").alias("product_id"),
+                                 F.lower(F.trim(F.col("category"))).alias("category"))
+    return per_product.join(cats, "product_id").groupBy("month_start", "category").agg(
+        F.sum("units").alias("units"), X.money_sum(F.col("revenue")).cast(T.DecimalType(20, 2)).alias("revenue"))
+
+
+def buyer_lifetime_value(store: Store) -> DataFrame:
+    """Per buyer with a paid order: paid orders, their revenue, and the first and last paid order time."""
+    return paid_orders(store).groupBy("buyer_id").agg(
+        F.count(F.lit(1)).alias("paid_orders"), X.money_sum(F.col("total_price")).alias("revenue"),
+        F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at"))
+
+
+CATEGORY_MONTHLY_SALES_SQL = """
+WITH l AS (SELECT DISTINCT i.id, i.order_id, i.product_id, i.quantity, i.price, o.created_at
+           FROM order_items i JOIN store_orders o ON o.id = i.order_id
+           WHERE o.id IN (SELECT order_id FROM payments WHERE payment_status = 'Paid')
+             AND o.order_status IS NOT NULL AND o.order_status NOT IN ('Cancelled', 'Returned')
+             AND o.created_at IS NOT NULL)
+SELECT CAST(date_trunc('month', l.created_at) AS DATE) AS month_start, lower(trim(p.category)) AS category,
+       SUM(l.quantity)::BIGINT AS units, CAST(SUM(l.quantity * l.price) AS DECIMAL(20,2)) AS revenue
+FROM l JOIN store_products p ON p.id = l.product_id GROUP BY 1, 2
+"""
+
+BUYER_LIFETIME_VALUE_SQL = f"""
+SELECT buyer_id, COUNT(*) AS paid_orders, CAST(SUM(total_price) AS DECIMAL(20,2)) AS revenue,
+       MIN(created_at) AS first_order_at, MAX(created_at) AS last_order_at
+FROM ({PAID_ORDERS_SQL}) GROUP BY buyer_id
+"""

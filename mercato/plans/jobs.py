@@ -341,3 +341,11 @@ def stream_carts(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "stream_carts")
     log = SC.run_stream(spark, folder, products, out, name_filter="carts.parquet")
     return SC.outcomes(log)
+
+
+def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return S.category_monthly_sales(read_store(spark, folder))
+
+
+def buyer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return S.buyer_lifetime_value(read_store(spark, folder))

@@ -26,6 +26,8 @@ CASES = [
     ("top_sellers", S.TOP_SELLERS_SQL),
     ("range_top_products", S.RANGE_TOP_PRODUCTS_SQL),
     ("low_stock", S.LOW_STOCK_SQL),
+    ("category_monthly_sales", S.CATEGORY_MONTHLY_SALES_SQL),
+    ("buyer_lifetime_value", S.BUYER_LIFETIME_VALUE_SQL),
 ]
 
 
