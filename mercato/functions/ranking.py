@@ -4,7 +4,7 @@
 ``k`` rows per partition before a single small merge. ``positions`` numbers an
 unbounded list: it range-partitions and sorts the rows, tags each with
 ``monotonically_increasing_id`` (partition index in the high bits, row within
-the partition in the low bits), checkpoints that to the shared folder so both
+the partition in the low bits), writes that once to the shared folder so both
 uses see the same partitioning, and adds each partition's starting offset from
 a per-partition count, which has one row per partition.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.session import shared_dir
+from mercato.session import materialize
 
 _LOW_BITS = 33
 
@@ -30,10 +30,7 @@ def top_positions(df: DataFrame, order: list[Column], k: int, offset: int = 0,
 
 def positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Every row with its 1-based position in the order."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

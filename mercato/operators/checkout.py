@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from mercato.functions import exprs as X
 from mercato.functions import ids
 from mercato.policy import DEFAULT_POLICY, Policy
+from mercato.session import materialize
 
 ADDRESS_FIELDS = ("full_name", "state", "city", "address", "zip_code", "phone_number")
 MONEY = T.DecimalType(20, 2)
@@ -80,9 +81,10 @@ def price_columns(subtotal, policy: Policy = DEFAULT_POLICY) -> dict:
     return {"tax_price": tax, "shipping_price": shipping, "total_price": total}
 
 
-def checked_carts(carts: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def checked_carts(carts: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY,
+                  lines: DataFrame | None = None) -> DataFrame:
     """Every cart row with its validation outcome and, for valid carts, its prices."""
-    summary = line_summary(cart_lines(carts, products), policy)
+    summary = line_summary(lines if lines is not None else cart_lines(carts, products), policy)
     joined = carts.join(summary, "seq", "left").withColumn("outcome", _outcome())
     ok = F.col("outcome") == "ok"
     subtotal = F.coalesce(F.col("subtotal"), F.lit(Decimal("0")).cast(MONEY))
@@ -135,18 +137,22 @@ def place_orders(carts: DataFrame, products: DataFrame, policy: Policy = DEFAULT
         marked = marked.join(seen, "cart_id", "left").withColumn(
             "_duplicate", F.col("_duplicate") | F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen")
     fresh = marked.where(~F.col("_duplicate")).drop("_duplicate")
-    checked = checked_carts(fresh, products, policy)
+    lines = materialize(cart_lines(fresh, products), "cart_lines")
+    checked = checked_carts(fresh, products, policy, lines)
     checked = checked.withColumn("order_id", F.when(F.col("outcome") == "ok", ids.request_id(F.col("seq"))))
     dups = marked.where(F.col("_duplicate")).select(
         "seq", "cart_id", F.lit("duplicate").alias("outcome"), F.lit(None).cast("bigint").alias("order_id"),
         *[F.lit(None).cast(MONEY).alias(c) for c in ("subtotal", "tax_price", "shipping_price", "total_price")])
     outcomes = checked.select(*OUTCOME_COLUMNS).unionByName(dups)
     placed = checked.where(F.col("outcome") == "ok")
-    return Checkout(outcomes, *created_rows(placed, products, policy))
+    return Checkout(outcomes, *created_rows(placed, lines, policy))
 
 
-def created_rows(placed: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY):
-    """(orders, lines, shipping, payments) for priced, accepted carts carrying ``order_id``."""
+def created_rows(placed: DataFrame, cart_line_rows: DataFrame, policy: Policy = DEFAULT_POLICY):
+    """(orders, lines, shipping, payments) for priced, accepted carts carrying ``order_id``.
+
+    ``cart_line_rows`` are the carts' lines already joined to the catalog (``cart_lines``).
+    """
     money = T.DecimalType(10, 2)
     orders = placed.select(
         F.col("order_id").alias("id"), "buyer_id", F.col("total_price").try_cast(money).alias("total_price"),
@@ -154,8 +160,7 @@ def created_rows(placed: DataFrame, products: DataFrame, policy: Policy = DEFAUL
         F.col("shipping_price").try_cast(money).alias("shipping_price"),
         F.lit("Processing").alias("order_status"), F.lit(None).cast("timestamp_ntz").alias("paid_at"),
         F.col("ts").alias("created_at"))
-    lines = cart_lines(placed.select("seq", "items"), products).join(
-        placed.select("seq", "order_id", "ts"), "seq").select(
+    lines = cart_line_rows.join(placed.select("seq", "order_id", "ts"), "seq").select(
         ids.line_id(F.col("order_id"), F.col("pos")).alias("id"), "order_id", "product_id", "quantity",
         unit_price(policy).alias("price"), F.coalesce(F.col("image"), F.lit("")).alias("image"),
         F.col("product_name").alias("title"), "size", F.col("ts").alias("created_at"))

@@ -20,7 +20,7 @@ from mercato.operators import orders as O
 from mercato.operators import sales as S
 from mercato.plans import reports as R
 from mercato.session import run_folder
-from mercato.sources.snapshot import write_snapshot, write_table
+from mercato.sources.snapshot import export_documents, write_snapshot, write_table
 from mercato.sources.store import read_store, read_table, table_path
 from mercato.streaming import carts as SC
 from mercato.streaming import events as SE
@@ -223,7 +223,7 @@ def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "order_documents")
     docs = O.all_orders(read_store(spark, folder))
     body = docs.withColumnRenamed("order_id", "id")
-    body.write.option("ignoreNullFields", "false").json(f"{out}/documents")
+    export_documents(body, f"{out}/documents")
     written = spark.read.schema(body.schema).json(f"{out}/documents")
     return O.order_json(written.withColumnRenamed("id", "order_id"))
 

@@ -13,7 +13,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mercato.functions import exprs as X
+from mercato.functions import ids
 from mercato.sources.store import Store, table_path
 
 MANIFEST = "_MANIFEST"
@@ -49,3 +52,37 @@ def snapshot_paths(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_snapshot(spark: SparkSession, folder: str) -> Store:
     """Every table of a completed snapshot, with the schema it was written with."""
     return Store({name: spark.read.parquet(path) for name, path in snapshot_paths(spark, folder).items()})
+
+
+def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: Mapping[str, object] | None = None,
+                as_of=None, time_column: str = "created_at") -> tuple[DataFrame, DataFrame]:
+    """(table with the new rows, the new rows) for an insert.
+
+    Each new row's id derives from its request ``key`` (so a retried insert
+    creates the same ids); columns the rows lack take ``defaults`` (else null);
+    a missing creation time takes ``as_of``. The input table is not changed.
+    """
+    defaults = dict(defaults or {})
+    cols = []
+    for field in table.schema.fields:
+        if field.name == "id":
+            cols.append(ids.request_id(F.col(key)).alias("id"))
+        elif field.name in rows.columns:
+            value = F.col(field.name)
+            if field.name in defaults:
+                value = F.coalesce(value, F.lit(defaults[field.name]).cast(field.dataType))
+            if field.name == time_column and as_of is not None:
+                value = F.coalesce(value.cast(field.dataType), X.ts_lit(as_of))
+            cols.append(value.cast(field.dataType).alias(field.name))
+        elif field.name == time_column and as_of is not None:
+            cols.append(X.ts_lit(as_of).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    new = rows.select(*cols)
+    return table.unionByName(new), new
+
+
+def export_documents(documents: DataFrame, path: str) -> str:
+    """Write nested rows as JSON lines, keeping null fields and empty arrays; returns ``path``."""
+    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    return path

@@ -49,3 +49,20 @@ def test_lookup_hides_orders_of_other_buyers(spark):
     rows = O.order_details(store, asks).collect()
     assert len(rows) == 1 and rows[0].order_items == []
     assert tuple(rows[0].shipping_info) == (None,) * 7
+
+
+def test_append_rows_and_document_export(spark, tmp_path):
+    import json as _json
+    from mercato.functions.ids import GENERATED_BASE
+    from mercato.sources.schema import RAW_SCHEMAS
+    from mercato.sources.snapshot import append_rows, export_documents
+    subs = spark.createDataFrame([(1, "a@x.io", None)], RAW_SCHEMAS["newsletter_subscribers"])
+    rows = spark.createDataFrame([(7, "b@x.io")], "seq bigint, email string")
+    table, new = append_rows(subs, rows, "seq", as_of="2025-01-01 00:00:00", time_column="subscribed_at")
+    got = new.collect()[0]
+    assert got.id == GENERATED_BASE + 7 and str(got.subscribed_at) == "2025-01-01 00:00:00"
+    assert table.count() == 2
+    docs = spark.createDataFrame([(1, None, [])], "id bigint, note string, items array<string>")
+    out = export_documents(docs, str(tmp_path / "docs"))
+    text = "".join(p.read_text() for p in (tmp_path / "docs").glob("part-*.json"))
+    assert _json.loads(text) == {"id": 1, "note": None, "items": []} and out.endswith("docs")
