@@ -46,9 +46,13 @@ class BatchLog:
         self.spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self.root}/_commits/{batch_id}-{uuid.uuid4().hex}")
 
-    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The union of ``table`` over committed batches (those before ``before`` when given)."""
-        paths = [p for b, p in sorted(self.committed().items()) if before is None or b < before]
+    def read(self, table: str, schema: T.StructType, before: int | None = None, after: int | None = None) -> DataFrame:
+        """The union of ``table`` over committed batches after ``after`` and before ``before``."""
+        paths = [p for b, p in sorted(self.committed().items())
+                 if (before is None or b < before) and (after is None or b > after)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{p}/{table}.parquet" for p in paths])
+
+    def path_of(self, batch_id: int) -> str | None:
+        return self.committed().get(batch_id)

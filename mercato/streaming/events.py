@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import lifecycle as L
+from mercato.session import materialize
 from mercato.sources.schema import RAW_SCHEMAS, REQUEST_SCHEMAS
 from mercato.sources.snapshot import write_table
 from mercato.sources.store import Store, table_path
@@ -35,30 +36,64 @@ def arrival_order():
     return [F.col("seq"), F.col("line_id")]
 
 
+# Every this many batches, a batch also writes the whole current state, so later
+# batches read one compacted copy plus the few deltas after it.
+COMPACT_EVERY = 16
+
+
 def _latest(df: DataFrame, key: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
     return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
 
 
+def _last_compaction(log: BatchLog, before: int | None) -> int | None:
+    """The latest committed compacting batch before ``before``."""
+    done = [b for b in log.committed() if (before is None or b < before) and (b + 1) % COMPACT_EVERY == 0]
+    return max(done) if done else None
+
+
+def _state_tables(log: BatchLog, before: int | None):
+    """(order states, opened returns, stock) deltas as of ``before``, starting from the last compaction."""
+    spark = log.spark
+    c = _last_compaction(log, before)
+    states = log.read("state", STATE_SCHEMA, before, after=c)
+    opened = log.read("new_returns", RAW_SCHEMAS["return_requests"], before, after=c)
+    stock = log.read("stock", STOCK_SCHEMA, before, after=c)
+    if c is not None:
+        base = log.path_of(c)
+        states = spark.read.schema(STATE_SCHEMA).parquet(f"{base}/compact_state.parquet").unionByName(states)
+        opened = spark.read.schema(RAW_SCHEMAS["return_requests"]).parquet(
+            f"{base}/compact_new_returns.parquet").unionByName(opened)
+        stock = spark.read.schema(STOCK_SCHEMA).parquet(f"{base}/compact_stock.parquet").unionByName(stock)
+    return _latest(states, "order_id"), opened, _latest(stock, "id")
+
+
 def current_store(base: Store, log: BatchLog, before: int | None = None) -> Store:
     """The base snapshot with every committed delta (of batches before ``before``) applied."""
-    states = _latest(log.read("state", STATE_SCHEMA, before), "order_id")
-    opened = log.read("new_returns", RAW_SCHEMAS["return_requests"], before)
+    states, opened, stock = _state_tables(log, before)
     patched = L.next_snapshot(base, L.Replay(None, states, None, opened))
-    stock = _latest(log.read("stock", STOCK_SCHEMA, before), "id").withColumnRenamed("stock", "_s")
+    stock = stock.withColumnRenamed("stock", "_s")
     products = base.products.join(stock, "id", "left").select(
         *[F.coalesce(F.col("_s"), F.col("stock")).alias("stock") if c == "stock" else F.col(c)
           for c in base.products.columns])
     return patched.replace(store_products=products)
 
 
+def _already_applied(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Seqs of this batch applied by earlier batches: the small batch is broadcast and probed
+    against the applied history, which is scanned but never shuffled."""
+    seqs = batch.select("seq").distinct()
+    history = log.read("events", REQUEST_SCHEMAS["order_events"], batch_id).select("seq")
+    return history.join(F.broadcast(seqs), "seq", "left_semi").distinct()
+
+
 def apply_batch(spark: SparkSession, base: Store, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch once: skip it when already committed."""
     if batch_id in log.committed():
         return
     attempt = log.new_attempt(batch_id)
-    applied = log.read("events", REQUEST_SCHEMAS["order_events"], batch_id).select("seq")
-    fresh = L.distinct_events(batch).join(applied, "seq", "left_anti")
+    incoming = materialize(L.distinct_events(batch), "event_batch")
+    fresh = incoming.join(_already_applied(log, incoming, batch_id), "seq", "left_anti")
     write_table(fresh, attempt, "events")
     fresh = spark.read.parquet(table_path(attempt, "events"))
     store = current_store(base, log, batch_id)
@@ -76,13 +111,28 @@ def apply_batch(spark: SparkSession, base: Store, log: BatchLog, batch: DataFram
     touched = ledger.select(F.col("product_id").alias("id")).distinct()
     stock = L.final_stock(store.products.join(touched, "id", "left_semi"), ledger, arrival_order())
     write_table(stock.select("id", "stock", F.lit(batch_id).cast("bigint").alias("batch_id")), attempt, "stock")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        _compact(log, attempt, batch_id)
     log.commit(batch_id, attempt)
 
 
+def _compact(log: BatchLog, attempt: str, batch_id: int) -> None:
+    """Write the whole state as of the end of this batch into its attempt folder."""
+    spark = log.spark
+    states, opened, stock = _state_tables(log, batch_id)
+    here = {t: spark.read.parquet(table_path(attempt, t)) for t in ("state", "new_returns", "stock")}
+    latest_states = _latest(states.withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(here["state"]),
+                            "order_id")
+    latest_stock = _latest(stock.withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(here["stock"]), "id")
+    write_table(latest_states.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt, "compact_state")
+    write_table(opened.unionByName(here["new_returns"]), attempt, "compact_new_returns")
+    write_table(latest_stock.withColumn("batch_id", F.lit(batch_id).cast("bigint")), attempt, "compact_stock")
+
+
 def final_states(log: BatchLog) -> DataFrame:
     """One row per order with an applied event: its state after the last one."""
-    return _latest(log.read("state", STATE_SCHEMA), "order_id").select(
-        "order_id", "order_status", "payment_status", "paid_at", "return_status")
+    states, _, _ = _state_tables(log, None)
+    return states.select("order_id", "order_status", "payment_status", "paid_at", "return_status")
 
 
 def run_stream(spark: SparkSession, source_dir: str, base: Store, state_dir: str, name_filter: str | None = None,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 from mercato.operators import checkout as K
@@ -33,7 +34,9 @@ def _quartiles(path: str) -> list[int]:
     return [seqs[len(seqs) * k // 4] for k in (1, 2, 3)]
 
 
-def test_event_stream_over_batches_and_restart(spark, sf_dir, duck, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_event_stream_over_batches_and_restart(spark, sf_dir, duck, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(SE, "COMPACT_EVERY", compact_every)
     src = os.path.join(sf_dir, "order_events.parquet")
     feed = tmp_path / "feed"
     feed.mkdir()
