@@ -68,11 +68,6 @@ def money_sum(col: Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(Decimal("0.00")).cast(T.DecimalType(20, 2)))
 
 
-def round_half_up(col: Column, places: int = 0) -> Column:
-    """Round half away from zero on decimals (Spark's ``round`` on decimals)."""
-    return F.round(col, places)
-
-
 def round_half_ceiling(col: Column) -> Column:
     """Round to a whole number with halves toward positive infinity."""
     return F.floor(col + F.lit(Decimal("0.5")))

@@ -9,7 +9,6 @@ in a single aggregation, so the base is scanned and joined once.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,12 +137,6 @@ def subscriber_count(store: Store) -> DataFrame:
     return store.subscribers.agg(F.count(F.lit(1)).alias("subscribers"))
 
 
-def status_dimension(spark) -> DataFrame:
-    """The five order statuses with their display rank."""
-    rows = [(rank, status) for rank, status in enumerate(ORDER_STATUSES)]
-    return spark.createDataFrame(rows, "rank int, order_status string")
-
-
 def order_status_counts(store: Store, day_from=None, day_to=None) -> DataFrame:
     """Orders per status, all five statuses present with 0 filled in.
 

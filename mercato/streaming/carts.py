@@ -2,16 +2,20 @@
 
 Each micro-batch is validated, priced and placed against the catalog snapshot
 read at start; a cart_id seen in any committed earlier batch makes a later
-submission a duplicate. Order ids derive from each cart's seq, so a re-run
-batch creates the same ids, and the batch log makes a retried batch apply once.
+submission a duplicate; the batch's few cart ids are broadcast and probed
+against the outcome history, which is scanned but never shuffled. Order ids
+derive from each cart's seq, so a re-run batch creates the same ids, and the
+batch log makes a retried batch apply once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import checkout as K
+from mercato.session import materialize
 from mercato.sources.schema import REQUEST_SCHEMAS
 from mercato.sources.snapshot import write_table
 from mercato.streaming.batches import BatchLog
@@ -26,8 +30,10 @@ def apply_batch(spark: SparkSession, products: DataFrame, log: BatchLog, batch:
     if batch_id in log.committed():
         return
     attempt = log.new_attempt(batch_id)
-    seen = log.read("outcomes", OUTCOME_SCHEMA, batch_id).select("cart_id")
-    result = K.place_orders(batch, products, seen_cart_ids=seen)
+    carts = materialize(batch, "cart_batch")
+    asked = F.broadcast(carts.select("cart_id").distinct())
+    seen = log.read("outcomes", OUTCOME_SCHEMA, batch_id).select("cart_id").join(asked, "cart_id", "left_semi")
+    result = K.place_orders(carts, products, seen_cart_ids=seen)
     write_table(result.outcomes, attempt, "outcomes")
     write_table(result.orders, attempt, "store_orders")
     write_table(result.lines, attempt, "order_items")
