@@ -10,7 +10,8 @@ never overwrite; each job run writes into a new folder (``run_folder``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,24 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs from driver threads; results by name.
+
+    Each task is one job (a table write, say); running them together lets the
+    scheduler fill the cluster instead of waiting for each small job in turn.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_snapshot(spark: SparkSession, folder: str, changed: Mapping[str, DataFrame],
                    unchanged: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Write the changed tables, then the manifest; returns table name -> path."""
-    paths = {name: write_table(df, folder, name) for name, df in changed.items()}
+    """Write the changed tables (concurrently), then the manifest; returns table name -> path."""
+    paths = run_concurrently({name: (lambda df=df, name=name: write_table(df, folder, name))
+                              for name, df in changed.items()})
     paths.update(unchanged or {})
     rows = sorted(paths.items())
     spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode(
