@@ -2,8 +2,9 @@
 
 Each micro-batch is validated, priced and placed against the catalog snapshot
 read at start; a cart_id seen in any committed earlier batch makes a later
-submission a duplicate; the batch's few cart ids are broadcast and probed
-against the outcome history, which is scanned but never shuffled. Order ids
+submission a duplicate; the batch's cart ids are probed against the outcome
+history, which Spark leaves unshuffled when the batch's keys are small enough
+to broadcast. Order ids
 derive from each cart's seq, so a re-run batch creates the same ids, and the
 batch log makes a retried batch apply once.
 """
@@ -11,7 +12,6 @@ batch log makes a retried batch apply once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import checkout as K
@@ -31,7 +31,7 @@ def apply_batch(spark: SparkSession, products: DataFrame, log: BatchLog, batch:
         return
     attempt = log.new_attempt(batch_id)
     carts = materialize(batch, "cart_batch")
-    asked = F.broadcast(carts.select("cart_id").distinct())
+    asked = carts.select("cart_id").distinct()
     seen = log.read("outcomes", OUTCOME_SCHEMA, batch_id).select("cart_id").join(asked, "cart_id", "left_semi")
     result = K.place_orders(carts, products, seen_cart_ids=seen)
     write_table(result.outcomes, attempt, "outcomes")

@@ -80,11 +80,12 @@ def current_store(base: Store, log: BatchLog, before: int | None = None) -> Stor
 
 
 def _already_applied(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Seqs of this batch applied by earlier batches: the small batch is broadcast and probed
-    against the applied history, which is scanned but never shuffled."""
+    """Seqs of this batch applied by earlier batches. A micro-batch is small next to the
+    history, so Spark broadcasts its keys (when their measured size allows) and
+    the history is scanned without being shuffled."""
     seqs = batch.select("seq").distinct()
     history = log.read("events", REQUEST_SCHEMAS["order_events"], batch_id).select("seq")
-    return history.join(F.broadcast(seqs), "seq", "left_semi").distinct()
+    return history.join(seqs, "seq", "left_semi").distinct()
 
 
 def apply_batch(spark: SparkSession, base: Store, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
