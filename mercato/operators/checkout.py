@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,9 +108,13 @@ def price_carts(carts: DataFrame, products: DataFrame, policy: Policy = DEFAULT_
 
 
 def first_submissions(carts: DataFrame) -> DataFrame:
-    """Carts with ``_duplicate`` set on every submission after a cart_id's first."""
-    w = Window.partitionBy("cart_id").orderBy("seq")
-    return carts.withColumn("_duplicate", F.row_number().over(w) > 1)
+    """Carts with ``_duplicate`` set on every submission after a cart_id's first.
+
+    The first seq of each cart_id is a partial aggregate, so a cart id submitted
+    very many times never gathers its rows into one task.
+    """
+    firsts = carts.groupBy("cart_id").agg(F.min("seq").alias("_first"))
+    return carts.join(firsts, "cart_id").withColumn("_duplicate", F.col("seq") > F.col("_first")).drop("_first")
 
 
 @dataclass
@@ -193,16 +197,16 @@ def open_payments(orders: DataFrame, payments: DataFrame, requests: DataFrame, o
     pre = (F.when(F.col("order_id").isNull() | F.col("total_amount").isNull(), F.lit("missing_fields"))
            .when(F.col("_owner").isNull(), F.lit("not_owner"))
            .when(F.col("_paid").isNotNull(), F.lit("payment_exists")).otherwise(F.lit("ok")))
-    r = r.withColumn("_pre", pre)
-    w = Window.partitionBy("order_id", "_pre").orderBy(*order_cols)
-    first = F.row_number().over(w) == 1
-    r = r.withColumn("outcome", F.when((F.col("_pre") == "ok") & ~first, F.lit("payment_exists"))
-                     .otherwise(F.col("_pre")))
+    r = r.withColumn("_pre", pre).withColumn("_key", F.struct(*[F.col(c) for c in order_cols]))
+    firsts = r.where(F.col("_pre") == "ok").groupBy("order_id").agg(F.min("_key").alias("_first"))
+    r = r.join(firsts, "order_id", "left")
+    r = r.withColumn("outcome", F.when((F.col("_pre") == "ok") & (F.col("_key") > F.col("_first")),
+                                       F.lit("payment_exists")).otherwise(F.col("_pre")))
     new = r.where(F.col("outcome") == "ok").select(
         ids.request_id(F.col(key)).alias("id"), "order_id", F.lit("Online").alias("payment_type"),
         F.lit("Pending").alias("payment_status"), F.lit(None).cast("string").alias("payment_intent_id"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"))
-    return r.drop("_owner", "_paid", "_pre"), new
+    return r.drop("_owner", "_paid", "_pre", "_key", "_first"), new
 
 
 # Reference SQL (DuckDB) over the raw tables, for tests of the operators above.
