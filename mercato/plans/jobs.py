@@ -20,7 +20,7 @@ from mercato.operators import orders as O
 from mercato.operators import sales as S
 from mercato.plans import reports as R
 from mercato.session import run_folder
-from mercato.sources.snapshot import export_documents, write_snapshot, write_table
+from mercato.sources.snapshot import export_documents, run_concurrently, write_snapshot, write_table
 from mercato.sources.store import read_store, read_table, table_path
 from mercato.streaming import carts as SC
 from mercato.streaming import events as SE
@@ -267,10 +267,13 @@ def _lifecycle(spark: SparkSession, folder: str, kinds, job: str):
     store = read_store(spark, folder)
     out = run_folder(spark, job)
     result = _replay_staged(spark, store, read_table(spark, folder, "order_events"), kinds, out)
-    write_table(result.outcomes, out, "outcomes")
     after = L.next_snapshot(store, result)
-    write_snapshot(spark, f"{out}/store", {t: after[t] for t in ("store_orders", "payments", "return_requests")})
-    write_table(result.movements, out, "stock_movements")
+    run_concurrently({
+        "outcomes": lambda: write_table(result.outcomes, out, "outcomes"),
+        "store": lambda: write_snapshot(spark, f"{out}/store", {
+            t: after[t] for t in ("store_orders", "payments", "return_requests")}),
+        "movements": lambda: write_table(result.movements, out, "stock_movements"),
+    })
     return spark.read.parquet(table_path(out, "outcomes")), out
 
 
