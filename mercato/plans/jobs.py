@@ -244,10 +244,12 @@ def place_orders(spark: SparkSession, folder: str) -> DataFrame:
     store = read_store(spark, folder)
     result = K.place_orders(read_table(spark, folder, "carts"), store.products)
     out = run_folder(spark, "place_orders")
-    write_table(result.outcomes, out, "outcomes")
-    write_snapshot(spark, f"{out}/created", {
-        "store_orders": result.orders, "order_items": result.lines,
-        "shipping_info": result.shipping, "payments": result.payments})
+    run_concurrently({
+        "outcomes": lambda: write_table(result.outcomes, out, "outcomes"),
+        "created": lambda: write_snapshot(spark, f"{out}/created", {
+            "store_orders": result.orders, "order_items": result.lines,
+            "shipping_info": result.shipping, "payments": result.payments}),
+    })
     return spark.read.parquet(table_path(out, "outcomes"))
 
 
@@ -313,14 +315,16 @@ def replay_order_events(spark: SparkSession, folder: str) -> DataFrame:
     store = read_store(spark, folder)
     out = run_folder(spark, "replay_order_events")
     result = _replay_staged(spark, store, read_table(spark, folder, "order_events"), L.ALL_KINDS, out)
-    write_table(result.outcomes, out, "outcomes")
-    write_table(result.movements, out, "stock_movements")
+    run_concurrently({
+        "outcomes": lambda: write_table(result.outcomes, out, "outcomes"),
+        "movements": lambda: write_table(result.movements, out, "stock_movements"),
+        "final": lambda: write_table(result.final, out, "final_state"),
+    })
     moves = spark.read.parquet(table_path(out, "stock_movements"))
     replay_order = [F.col("ts"), F.col("seq"), F.col("line_id")]
     ledger = L.stock_ledger(store.products, moves, replay_order)
     after = L.next_snapshot(store, result).replace(
         store_products=L.final_stock(store.products, ledger, replay_order))
-    write_table(result.final, out, "final_state")
     write_snapshot(spark, f"{out}/store", {t: after[t] for t in (
         "store_orders", "payments", "return_requests", "store_products")})
     return spark.read.parquet(table_path(out, "final_state")).select(
