@@ -282,7 +282,7 @@ def inbox_counts(store: Store) -> DataFrame:
     return store.messages.agg(F.count(F.lit(1)).alias("total"), F.count_if(unread).alias("unread"))
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests of the operators above.
+# DuckDB SQL stating the same results over the raw tables, for tests of the operators above.
 FILTER_AVAILABILITY_SQL = """
 SELECT id, stock, CASE WHEN stock > 5 THEN 'in-stock' WHEN stock >= 1 THEN 'limited-stock'
                        WHEN stock = 0 THEN 'out-of-stock' END AS band FROM store_products

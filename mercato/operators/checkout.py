@@ -209,7 +209,7 @@ def open_payments(orders: DataFrame, payments: DataFrame, requests: DataFrame, o
     return r.drop("_owner", "_paid", "_pre", "_key", "_first"), new
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests of the operators above.
+# DuckDB SQL stating the same results over the raw tables, for tests of the operators above.
 _CHECK_SQL = """
 WITH u AS (SELECT seq, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM carts),
 l AS (SELECT u.seq, u.pos, u.item.product_id AS product_id, u.item.quantity AS quantity,

@@ -100,7 +100,7 @@ def return_queue(store: Store) -> DataFrame:
                     "total_price", "full_name", "phone", "address", "city", "state", "country"))
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests of the operators above.
+# DuckDB SQL stating the same results over the raw tables, for tests of the operators above.
 def _documents_sql(line_fields, where: str, with_payment: bool = False) -> str:
     names = {"order_item_id": "id"}
     element = ", ".join(f"'{f}': {names.get(f, f)}" for f in line_fields)

@@ -223,7 +223,7 @@ def low_stock(store: Store, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return positions(low, [F.asc("stock"), F.asc("id")]).select("position", "id", "name", "stock")
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests of the operators above.
+# DuckDB SQL stating the same results over the raw tables, for tests of the operators above.
 PAID_ORDERS_SQL = """
 SELECT o.id, o.buyer_id, o.total_price, o.order_status, o.created_at
 FROM store_orders o
