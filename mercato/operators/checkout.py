@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,7 +175,7 @@ def created_rows(placed: DataFrame, cart_line_rows: DataFrame, policy: Policy =
     cod = F.col("payment_method") == F.lit(policy.cod_method)
     intent = F.when(cod, F.concat(F.lit("cod_"), F.col("order_id").cast("string"))).otherwise(
         F.concat(F.lit("tran_"), F.col("order_id").cast("string"), F.lit("_"),
-                 F.unix_millis(F.col("ts").cast("timestamp")).cast("string")))
+                 _epoch_millis(F.col("ts")).cast("string")))
     payments = placed.select(
         F.col("order_id").alias("id"), "order_id",
         F.when(cod, F.lit("Cash On Delivery")).otherwise(F.lit("Online")).alias("payment_type"),
@@ -184,6 +184,11 @@ def created_rows(placed: DataFrame, cart_line_rows: DataFrame, policy: Policy =
     return orders, lines, shipping, payments
 
 
+def _epoch_millis(ts: Column) -> Column:
+    """Milliseconds since 1970-01-01 of a UTC timestamp_ntz, independent of the session time zone."""
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def open_payments(orders: DataFrame, payments: DataFrame, requests: DataFrame, order_cols: list[str],
                   key: str) -> tuple[DataFrame, DataFrame]:
     """Online payment requests: (outcomes, new Pending payments).
