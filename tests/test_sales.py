@@ -78,3 +78,18 @@ def test_growth_labels(spark):
     growth, label = S.growth_columns(F.col("cur"), F.col("prev"))
     got = [r.label for r in df.select(label.alias("label")).collect()]
     assert got == ["0%", "+0.00%", "-25.00%", "+4.42%"]
+
+
+@pytest.mark.parametrize("name", ["daily_sales", "monthly_sales", "recent_revenue", "export_order_documents",
+                                  "place_orders"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, name):
+    from tests.oracle import rows_of
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = rows_of(getattr(jobs, name)(spark, small_dir))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = rows_of(getattr(jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
