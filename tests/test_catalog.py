@@ -79,3 +79,15 @@ def test_page_fallbacks(spark, sf_dir):
     store = read_store(spark, sf_dir)
     first = C.catalog_page(store, C.CatalogFilters(), page="x", limit=0).collect()
     assert [r.position for r in first] == list(range(1, 11))
+
+
+def test_positions_across_partitions(spark):
+    import random
+    from pyspark.sql import functions as F
+    from mercato.functions.ranking import positions
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, rng.randint(0, 50)])) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id bigint, k int").repartition(13)
+    got = {r.id: r.position for r in positions(df, [F.col("k").desc_nulls_first(), F.col("id").asc()]).collect()}
+    order = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
