@@ -1,0 +1,30 @@
+"""Connected components of an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
+
+    Every pass ties each node's larger neighbours, then its smaller ones, to its smallest neighbour, until only
+    stars are left. The number of passes grows with the logarithm of the longest path. Each pass is
+    written out, so a lost executor repeats one pass at most.
+    """
+    edges, before = edges.where("a <> b").select("a", "b"), None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy(F.col("a").alias("u")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = both.where("b > a").join(least, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a <> b").distinct()
+        down = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+        small = large.join(down, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = materialize(small.union(down).where("a <> b").distinct(), "edges")
+        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+        before = now
