@@ -208,3 +208,14 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, width: int) -> DataFrame
             yield out[out["set_id"].to_numpy() == batch["set_id"].to_numpy()]
 
     return documents.join(chosen, "doc_id").select("set_id", "text").mapInPandas(collect, "set_id long, shingles binary").dropDuplicates(["set_id"])
+
+
+def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Rows of ``documents`` with one document of each group left, that of the smallest doc_id.
+
+    Of rows that share a kept doc_id, one stays. Rows without a doc_id cannot be told apart and stay.
+    """
+    kept = materialize(near_duplicates(documents, width, percent).where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
+    single = documents.join(kept.where("_rows = 1").select("doc_id"), "doc_id", "left_semi")
+    repeated = documents.join(kept.where("_rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.union(repeated).union(documents.where("doc_id IS NULL")).select(*documents.columns)
