@@ -7,8 +7,8 @@ maxima of the parts' registers, and the more two sets share, the more of their r
 1. Documents with equal sets are one node from the start, so exact copies cost one row each.
 2. Runs of registers (bands) form buckets. In each bucket, every set is paired with two members picked
    by an order of the bucket's own. The pairs are few, and link most of a large group.
-3. All pairs of one bucket that are not linked yet follow. Their number depends on the sets that stay apart, not
-   on the size of linked groups.
+3. Sets whose buckets still hold several groups are compared across groups, if they share one of their rarest
+   shingles: a share of (1 - limit) of each set, in one order for all, cannot miss a pair that reaches the limit.
 
 In both steps the likelihood of the two register lists gives an estimate of the similarity. Pairs that could reach the
 limit are compared on their full shingle sets, and only these links count.
@@ -23,6 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from mercato.llm.graph import connected_components
 from mercato.session import materialize
@@ -32,6 +33,10 @@ BANDS, ROWS = 36, 7
 REGISTERS = BANDS * ROWS
 #: Standard deviations by which an estimate may miss the true similarity.
 DEVIATIONS = 5
+#: Picked members that a set is compared with, those of most common buckets first.
+HUBS = 16
+#: Shingles are counted by this many of their bits.
+RARITY_BITS = 17
 #: Shingles hashed into all registers at a time.
 CHUNK = 2_000
 
@@ -144,6 +149,41 @@ def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("s_a", "s_b")).select("a", "b")
 
 
+def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components among ``sets`` (set_id, component, shingles) that could reach the limit."""
+    place = lambda hashes: (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for packed in batch["shingles"]:
+                np.add.at(total, place(np.frombuffer(packed, np.uint64)), 1)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"place": found, "n": total[found]})
+
+    # At most 2 ** RARITY_BITS rows.
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    for row in sets.select("shingles").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[row["place"]] = row["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def rarest(shingles: pd.Series) -> pd.Series:
+        out = []
+        for packed in shingles:
+            hashes = np.frombuffer(packed, np.uint64)
+            size = len(hashes) + percent * len(hashes) // -100 + 1
+            out.append(hashes[np.lexsort((hashes, shared.value[place(hashes)]))[:size]].astype(np.int64))
+        return pd.Series(out)
+
+    words = materialize(sets.select("set_id", "component", (F.length("shingles") / 8).alias("n"), F.posexplode(rarest("shingles")).alias("i", "shingle")), "rarest")
+    other = words.toDF("b", "other", "m", "j", "shingle")
+    # What two sets share from their first common shingle on has to be enough.
+    near = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    return (words.withColumnRenamed("set_id", "a").join(other, "shingle")
+            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & near).select("a", "b").distinct())
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``documents`` (doc_id, text).
 
@@ -169,7 +209,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     hubs = shared.select("set_id", F.explode(F.array("low", "high")).alias("hub")).where("set_id <> hub")
     often = hubs.groupBy("set_id", "hub").agg(F.count("*").alias("n"))
     first = Window.partitionBy("set_id").orderBy(F.desc("n"), "hub")
-    tried = often.withColumn("rank", F.row_number().over(first)).where("rank <= 3").select(*ordered("set_id", "hub")).distinct()
+    tried = often.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS).select(*ordered("set_id", "hub")).distinct()
 
     wanted = shared.select("set_id").distinct()
     # One document for each set whose full shingles are needed.
@@ -183,9 +223,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     labelled = shared.select("bucket", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-    left = labelled.join(apart, "bucket", "left_semi")
-    right = left.select("bucket", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-    rest = left.join(right, "bucket").where("set_id < other AND component <> other_component").select(F.col("set_id").alias("a"), F.col("other").alias("b")).distinct()
+    undecided = labelled.join(apart, "bucket", "left_semi").select("set_id", "component").distinct()
+    rest = _possible_pairs(materialize(full.join(undecided, "set_id"), "undecided"), percent)
     more = materialize(_linked(_likely(rest, sets, limit), full, percent), "links")
     stars = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(stars.union(more))
