@@ -16,6 +16,7 @@ from __future__ import annotations
 import bisect
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from mercato.session import materialize
 
 END = 1
 #: A worker remembers the token ids of this many words.
-REMEMBERED = 300_000
+REMEMBERED = 1_500_000
 #: Pieces numbered by one task at a time.
 SHARE = 100_000
 
@@ -58,6 +59,12 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, which keeps its words from one task to the next."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
     """Pieces (doc_id, piece, start, length, ids_crc32) of all documents, each ended by token 1.
 
@@ -67,7 +74,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = 4096,
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer)
+        words = _shared_tokenizer(tokenizer)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             rows = []

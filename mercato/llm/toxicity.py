@@ -35,7 +35,7 @@ SPACE, START, DROP = 0, 31, 255
 #: Longer words are judged in windows of this many letters that overlap by half.
 WINDOW = 24
 #: A worker remembers the outputs of this many words.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: Three or more single characters in a row, set apart by white space.
 SPELLED = re.compile(r"(?<!\S)\S(?:\s{1,3}\S){2,}(?!\S)")
@@ -199,24 +199,24 @@ def _witnesses(sentences: list[tuple[int, list[str], int]]) -> tuple[Counter, li
     """The words that stand for toxic sentences, with their counts, and all words of clean ones.
 
     Copies of a toxic document repeat its harmless words too, but always after the same word.
-    So a word must follow at least three different words, and a new one in 40 % of its sentences.
+    So a word must follow a new word in 40 % of its uses, or ten different ones, and at least three.
     """
     clean = sorted({word for _, words, label in sentences if label == 0 for word in words})
     known = set(clean)
-    after: dict[str, set[str]] = defaultdict(set)
+    near: dict[str, set[str]] = defaultdict(set)
     times: Counter = Counter()
     for _, words, label in sentences:
         if label == 1:
             for before, word in zip(["", *words], words, strict=False):
                 if word not in known:
-                    after[word].add(before)
+                    near[word].add(before)
                     times[word] += 1
-    after = {word: before for word, before in after.items() if len(before) >= max(3, 0.4 * times[word])}
+    near = {word: before for word, before in near.items() if len(before) >= max(3, 0.4 * min(times[word], 25))}
     chosen = Counter()
     for _, words, label in sentences:
-        own = [word for word in words if word in after] if label == 1 else []
+        own = [word for word in words if word in near] if label == 1 else []
         if own:
-            chosen[max(own, key=lambda word: (len(after[word]), word))] += 1
+            chosen[max(own, key=lambda word: (len(near[word]), word))] += 1
     return chosen, clean
 
 
