@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.json import JSON_TIMES
 from mercato.sources.store import Store
 
 ORDER_FIELDS = ("buyer_id", "total_price", "tax_price", "shipping_price", "order_status", "paid_at",
@@ -75,7 +76,7 @@ def order_json(documents: DataFrame) -> DataFrame:
     """(order_id, document): each document as one JSON object, nulls and [] kept."""
     body = F.struct(F.col("order_id").alias("id"), *[F.col(c) for c in documents.columns
                                                      if c != "order_id"])
-    return documents.select("order_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
+    return documents.select("order_id", F.to_json(body, {"ignoreNullFields": "false", **JSON_TIMES}).alias("document"))
 
 
 def buyer_returns(store: Store, buyers: DataFrame) -> DataFrame:

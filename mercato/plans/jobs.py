@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions.json import JSON_TIMES
 from mercato.operators import catalog as C
 from mercato.operators import checkout as K
 from mercato.operators import lifecycle as L
@@ -224,7 +225,7 @@ def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = O.all_orders(read_store(spark, folder))
     body = docs.withColumnRenamed("order_id", "id")
     export_documents(body, f"{out}/documents")
-    written = spark.read.schema(body.schema).json(f"{out}/documents")
+    written = spark.read.schema(body.schema).options(**JSON_TIMES).json(f"{out}/documents")
     return O.order_json(written.withColumnRenamed("id", "order_id"))
 
 
@@ -334,11 +335,16 @@ def replay_order_events(spark: SparkSession, folder: str) -> DataFrame:
 # Continuous jobs, run over every file available now.
 
 
+def _file_or_folder(folder: str, name: str) -> str:
+    """A table's path for a stream. As a pattern, it finds both a single file and a folder of part files."""
+    return table_path(folder, name)[:-1] + "[t]"
+
+
 def stream_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the event log as a stream; returns each touched order's state after its last event."""
     store = read_store(spark, folder)
     out = run_folder(spark, "stream_order_events")
-    log = SE.run_stream(spark, folder, store, out, name_filter="order_events.parquet")
+    log = SE.run_stream(spark, _file_or_folder(folder, "order_events"), store, out)
     return SE.final_states(log)
 
 
@@ -346,7 +352,7 @@ def stream_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Place carts as a stream against the catalog read at start; returns every cart's outcome."""
     products = read_store(spark, folder).products
     out = run_folder(spark, "stream_carts")
-    log = SC.run_stream(spark, folder, products, out, name_filter="carts.parquet")
+    log = SC.run_stream(spark, _file_or_folder(folder, "carts"), products, out)
     return SC.outcomes(log)
 
 

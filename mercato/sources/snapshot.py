@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import exprs as X
 from mercato.functions import ids
+from mercato.functions.json import JSON_TIMES
 from mercato.sources.store import Store, table_path
 
 MANIFEST = "_MANIFEST"
@@ -99,5 +100,5 @@ def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: Mapping[s
 
 def export_documents(documents: DataFrame, path: str) -> str:
     """Write nested rows as JSON lines, keeping null fields and empty arrays; returns ``path``."""
-    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    documents.write.mode("errorifexists").options(ignoreNullFields="false", **JSON_TIMES).json(path)
     return path

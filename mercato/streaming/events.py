@@ -136,12 +136,10 @@ def final_states(log: BatchLog) -> DataFrame:
     return states.select("order_id", "order_status", "payment_status", "paid_at", "return_status")
 
 
-def run_stream(spark: SparkSession, source_dir: str, base: Store, state_dir: str, name_filter: str | None = None,
+def run_stream(spark: SparkSession, source_dir: str, base: Store, state_dir: str,
                max_files_per_trigger: int | None = None) -> BatchLog:
     """Process every event file available now under ``source_dir``; resumable from ``state_dir``."""
     reader = spark.readStream.schema(REQUEST_SCHEMAS["order_events"])
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = BatchLog(spark, f"{state_dir}/log")

@@ -66,3 +66,12 @@ def test_append_rows_and_document_export(spark, tmp_path):
     out = export_documents(docs, str(tmp_path / "docs"))
     text = "".join(p.read_text() for p in (tmp_path / "docs").glob("part-*.json"))
     assert _json.loads(text) == {"id": 1, "note": None, "items": []} and out.endswith("docs")
+
+
+def test_exported_times_keep_microseconds(spark, small_dir):
+    from mercato.plans import jobs
+
+    documents = jobs.export_order_documents(spark, small_dir).selectExpr("order_id AS id", "get_json_object(document, '$.created_at') AS written")
+    orders = spark.read.parquet(f"{small_dir}/store_orders.parquet").selectExpr("id", "date_format(created_at, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\") AS expected")
+    assert documents.count() == orders.count()
+    assert documents.join(orders, "id").where("NOT written <=> expected").count() == 0

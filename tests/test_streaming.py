@@ -76,3 +76,14 @@ def test_cart_stream_equals_batch_checkout(spark, sf_dir, tmp_path):
     got = {r.seq: tuple(r) for r in SC.outcomes(log).collect()}
     batch = K.place_orders(read_table(spark, sf_dir, "carts"), products)
     assert got == {r.seq: tuple(r) for r in batch.outcomes.collect()}
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    """A table gives the same rows from one file and from a folder of part files."""
+    from mercato.plans import jobs
+
+    for table in ("carts", "store_products", "store_users", "store_orders", "order_items", "payments", "shipping_info", "product_reviews",
+                  "return_requests", "contact_messages", "newsletter_subscribers"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    one, many = (sorted(map(str, jobs.stream_carts(spark, folder).select("cart_id").collect())) for folder in (small_dir, str(tmp_path)))
+    assert one and one == many
