@@ -1,23 +1,24 @@
 """Toxicity scores from a string-kernel support vector machine with Nyström landmarks.
 
-The kernel compares two words by the four-letter subsequences they share. A letter may
-follow the one before it after one foreign letter, which halves the weight,
-so ``idxiot`` still resembles ``idiot``. Punctuation inside a word is dropped, digits and
-signs that pass for letters are read as those, and letters spelled out one by one
-(``i d i o t``) are read as one word.
-
-Training sentences take their document's label. In a sentence of a toxic document the
-word that most favours toxic sentences stands for it; words of clean sentences are the
-other class, and those that the machine mistakes are added in further passes. Landmarks
-give an explicit feature map (Nyström), in which the machine is linear. As the kernel is a
-sum over subsequences, the trained machine folds into one table of subsequence weights,
-and a text is scored by table look-ups. A document is as toxic as its worst word.
+The kernel compares two words by the subsequences of four and six letters that they share. A
+subsequence may skip foreign letters, which halves its weight each time, so ``idxiot`` still
+resembles ``idiot``. Punctuation inside a word is dropped, digits and signs that pass for
+letters are read as those, and letters spelled out one by one (``i d i o t``) are read as one word.
+
+Training sentences take their document's label. Words that are far more frequent in toxic
+sentences, alone or as the beginning of longer words, stand for those sentences; words of clean
+sentences are the other class, and those that the machine mistakes are added in further passes.
+Landmarks give an explicit feature map (Nyström), in which the machine is linear. As the kernel
+is a sum over subsequences, the trained machine folds into one table of subsequence weights,
+and a text is scored by table look-ups. A logistic curve turns the strength and number of a
+document's toxic words, seen against its length, into its score.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,12 +29,16 @@ from pyspark.sql import functions as F
 
 from mercato.llm.tables import labelled_sample
 
-SYMBOLS = 32
-#: Distances between the four letters of a subsequence, and its weight.
-STEPS = [(a, b, c, 0.5 ** (a + b + c - 3)) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
+#: Number of subsequence weights; subsequences are hashed to one of them.
+BUCKETS = 1 << 22
+#: Places of a subsequence's letters after its first, and its weight: four letters with any gaps, or six with one gap at most.
+STEPS = [((a, a + b, a + b + c), 0.5 ** (a + b + c - 3)) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
+STEPS += [(tuple(at + (at > gap) for at in range(1, 6)), 0.5 ** (gap < 5)) for gap in (5, 4, 3, 2, 1, 0)]
 SPACE, START, DROP = 0, 31, 255
 #: Longer words are judged in windows of this many letters that overlap by half.
 WINDOW = 24
+#: Least log-likelihood ratio by which a word or its beginning counts as typical of toxic sentences.
+EVIDENT = 15.0
 #: A worker remembers the outputs of this many words.
 REMEMBERED = 1_000_000
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -58,23 +63,25 @@ _TABLE = _symbol_table()
 
 
 def _layout(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all words with a start mark each and three blanks between, the marks' positions, and the lengths."""
-    text = "".join(f"\x02{word}   " for word in words).lower() + "   "
+    """Symbols of all words with a start mark each and six blanks between, the marks' positions, and the lengths."""
+    text = "".join(f"\x02{word}      " for word in words).lower() + "      "
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     symbols = _TABLE[np.minimum(codes, 0xFFFF)]
-    symbols = symbols[symbols != DROP].astype(np.int32)
+    symbols = symbols[symbols != DROP]
     starts = np.flatnonzero(symbols == START)
-    return symbols, starts, np.diff(starts, append=len(symbols) - 3) - 3
+    return symbols, starts, np.diff(starts, append=len(symbols) - 6) - 6
 
 
 def _subsequences(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """Code of the subsequence that begins at each position, per pattern of steps; 0 where it leaves the word."""
-    n, shifts = len(symbols) - 6, (symbols << 15, symbols << 10, symbols << 5, symbols)
-    for a, b, c, weight in STEPS:
-        last = symbols[a + b + c:n + a + b + c]
-        codes = shifts[0][:n] | shifts[1][a:n + a] | shifts[2][a + b:n + a + b] | last
-        inside = (last > 0) & (symbols[:n] > 0) & (symbols[a:n + a] > 0) & (symbols[a + b:n + a + b] > 0)
-        yield codes * inside, weight
+    """Bucket of the subsequence that begins at each position, per pattern of places; 0 where it leaves the word."""
+    n = len(symbols) - 6
+    for places, weight in STEPS:
+        codes, inside = symbols[:n].astype(np.uint32), symbols[:n] > 0
+        for at in places:
+            letters = symbols[at:n + at]
+            codes = codes << 5 | letters
+            inside &= letters > 0
+        yield ((codes * np.uint32(2654435761)) >> np.uint32(10) | np.uint32(1)) * inside, weight
 
 
 def _pieces(word: str) -> list[str]:
@@ -87,8 +94,8 @@ def _pieces(word: str) -> list[str]:
 
 def _norms() -> np.ndarray:
     """Length of a word's feature vector by its number of symbols."""
-    spans = np.array([a + b + c for a, b, c, _ in STEPS])
-    weights = np.array([w for *_, w in STEPS])
+    spans = np.array([places[-1] for places, _ in STEPS])
+    weights = np.array([weight for _, weight in STEPS])
     sizes = np.arange(3 * WINDOW)[:, None]
     return np.sqrt(np.maximum((np.maximum(sizes - spans, 0) * weights ** 2).sum(1), 1.0))
 
@@ -98,10 +105,10 @@ _NORMS = _norms()
 
 @dataclass
 class ToxicityModel:
-    """Weight of each subsequence, and the slope and offset that turn a document's worst word into a score."""
+    """Weight of each subsequence, and the slopes and offset that turn a document's evidence into a score."""
 
     weights: np.ndarray
-    slope: float = 1.0
+    slopes: np.ndarray = field(default_factory=lambda: np.zeros(4))
     offset: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
@@ -114,10 +121,13 @@ class ToxicityModel:
             found[:n] += weight * self.weights[codes]
         return np.add.reduceat(found, starts) / _NORMS[np.minimum(lengths, len(_NORMS) - 1)]
 
-    def worst_words(self, texts: list[str]) -> list[float]:
-        """The highest output of any word of each text; 0, that of a word unlike any landmark, is the least."""
-        worst = []
-        for text in texts:
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """Per text: the highest output of any word, and logarithms of how many are toxic, are clearly so, and exist.
+
+        Words are counted once, each output from 0 to 1. An empty text has four zeros.
+        """
+        rows = np.zeros((len(texts), 4))
+        for row, text in zip(rows, texts, strict=True):
             words = set(text.split())
             words.update("".join(run.split()) for run in SPELLED.findall(text))
             new = [word for word in words if word not in self.known]
@@ -130,11 +140,13 @@ class ToxicityModel:
                 outputs = self.outputs([piece for of in pieces for piece in of])
                 first = np.cumsum([0] + [len(of) for of in pieces[:-1]])
                 self.known.update(zip(part, np.maximum.reduceat(outputs, first).tolist(), strict=True))
-            worst.append(max(0.0, max(map(self.known.__getitem__, words), default=0.0)))
-        return worst
+            found = sorted(min(output, 1.0) for output in map(self.known.__getitem__, words) if output > 0)
+            clearly = math.fsum(2 * output - 1 for output in found if output > 0.5)
+            row[:] = found[-1] if found else 0.0, math.log1p(math.fsum(found)), math.log1p(clearly), math.log1p(len(words))
+        return rows
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * np.array(self.worst_words(texts)) + self.offset)))
+        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.slopes + self.offset, -30, 30)))
 
 
 class _Kernel:
@@ -184,54 +196,74 @@ def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float
     return w
 
 
-def _calibrate(outputs: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through the documents' outputs, the clean class weighing twice as much."""
-    x, w = np.stack([outputs, np.ones(len(outputs))], 1), np.zeros(2)
+def _logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Slopes of a logistic curve, the clean class weighing twice as much."""
+    w = np.zeros(x.shape[1])
     weight = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 1.0 / max((1 - labels).sum(), 1))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = x.T @ (weight * (p - labels)) + 1e-4 * w
-        w -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), step)
-    return float(w[0]), float(w[1])
+        w -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(len(w)), step)
+    return w
 
 
-def _witnesses(sentences: list[tuple[int, list[str], int]]) -> tuple[Counter, list[str]]:
-    """The words that stand for toxic sentences, with their counts, and all words of clean ones.
+def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset that turn the documents' evidence into scores.
 
-    Copies of a toxic document repeat its harmless words too, but always after the same word.
-    So a word must follow a new word in 40 % of its uses, or ten different ones, and at least three.
+    Toxic words never lower a score and harmless ones never raise it: evidence that would is left out.
     """
-    clean = sorted({word for _, words, label in sentences if label == 0 for word in words})
-    known = set(clean)
-    near: dict[str, set[str]] = defaultdict(set)
-    times: Counter = Counter()
-    for _, words, label in sentences:
-        if label == 1:
-            for before, word in zip(["", *words], words, strict=False):
-                if word not in known:
-                    near[word].add(before)
-                    times[word] += 1
-    near = {word: before for word, before in near.items() if len(before) >= max(3, 0.4 * min(times[word], 25))}
-    chosen = Counter()
+    signs, used = np.array([1, 1, 1, -1]), [0, 1, 2, 3]
+    while True:
+        w = _logistic(np.column_stack([evidence[:, used], np.ones(len(evidence))]), labels)
+        right = w[:-1] * signs[used]
+        if not used or right.min() >= 0:
+            slopes = np.zeros(4)
+            slopes[used] = w[:-1]
+            return slopes, float(w[-1])
+        del used[int(right.argmin())]
+
+
+def _stems(word: str) -> list[str]:
+    """The word and its beginnings of four letters or more."""
+    return [word[:end] for end in range(4, len(word))] + [word]
+
+
+def _witnesses(sentences: list[tuple[int, list[str], int]]) -> tuple[Counter, Counter]:
+    """The words that make sentences toxic and all words of clean ones, with the number of different words they follow.
+
+    Copies repeat a word after the same word, so they add nothing. A word is a witness if it or its
+    beginning is much more frequent in toxic sentences, by the log-likelihood ratio of a Poisson count.
+    """
+    follows: tuple[set, set] = (set(), set())
     for _, words, label in sentences:
-        own = [word for word in words if word in near] if label == 1 else []
-        if own:
-            chosen[max(own, key=lambda word: (len(near[word]), word))] += 1
-    return chosen, clean
+        follows[label].update(zip(["", *words], words, strict=False))
+    clean, toxic = (Counter(word for _, word in pairs) for pairs in follows)
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    for stems, words in zip(counts, (clean, toxic), strict=True):
+        for word, times in words.items():
+            for stem in _stems(word):
+                stems[stem] += times
+    share = toxic.total() / max(clean.total(), 1)
+
+    def telling(stem: str) -> bool:
+        seen, expected = counts[1][stem], (counts[0][stem] + 0.5) * share
+        return seen > 4 * expected and seen * math.log(seen / expected) - seen + expected > EVIDENT
+
+    return Counter({word: times for word, times in toxic.items() if any(map(telling, _stems(word)))}), clean
 
 
 def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300, passes: int = 4) -> ToxicityModel:
     """Learn from (document, sentence, label) rows; without both classes every text gets the score 0.5."""
-    model = ToxicityModel(np.zeros(SYMBOLS ** 4, np.float32))
+    model = ToxicityModel(np.zeros(BUCKETS, np.float32))
     bad, clean = _witnesses([(doc, re.findall(r"[^\W\d_]{2,24}", text.lower()), label) for doc, text, label in sentences])
     if not bad or not clean:
         return model
     rng = np.random.default_rng(7)
-    positive = sorted(bad)
-    negative = [clean[i] for i in rng.permutation(len(clean))[:4000]]
+    positive, everyday = sorted(bad), sorted(clean)
+    negative = [everyday[i] for i in rng.permutation(len(everyday))[:4000]]
     for _ in range(passes):
         chosen = [word for word, _ in bad.most_common(landmarks // 2)]
-        chosen += negative[-(landmarks - len(chosen)):]
+        chosen += [word for word in negative[-(landmarks - len(chosen)):] if word not in bad]
         kernel = _Kernel(chosen)
         values, vectors = np.linalg.eigh(kernel(chosen))
         keep = values > 1e-6 * values[-1]
@@ -239,19 +271,21 @@ def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300,
         x = kernel(positive + negative) @ root
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
         often = np.sqrt([bad[word] for word in positive])
-        cost = np.concatenate([0.5 * often / often.sum(), np.full(len(negative), 0.5 / len(negative))])
+        usual = np.sqrt([clean[word] for word in negative])
+        cost = np.concatenate([0.5 * often / often.sum(), 0.5 * usual / usual.sum()])
         w = _linear_machine(x, y, cost)
         model.weights[:] = 0
         model.weights[kernel.codes] = kernel.rows @ (root @ w)
-        outputs = np.concatenate([model.outputs(clean[at:at + 20_000]) for at in range(0, len(clean), 20_000)])
+        outputs = np.concatenate([model.outputs(everyday[at:at + 20_000]) for at in range(0, len(everyday), 20_000)])
         known = set(negative)
-        negative += [clean[i] for i in np.argsort(outputs)[-1000:] if clean[i] not in known]
-    worst: dict[int, list[float]] = {}
-    for (doc, _, label), output in zip(sentences, model.worst_words([text for _, text, _ in sentences]), strict=True):
-        row = worst.setdefault(doc, [0.0, label])
-        row[0] = max(row[0], output)
-    outputs = np.array(list(worst.values()))
-    model.slope, model.offset = _calibrate(outputs[:, 0], outputs[:, 1])
+        negative += [everyday[i] for i in np.argsort(outputs)[-1000:] if everyday[i] not in known]
+    texts: dict[int, list[str]] = {}
+    labels: dict[int, int] = {}
+    for doc, text, label in sentences:
+        texts.setdefault(doc, []).append(text)
+        labels[doc] = label
+    evidence = model.evidence(["\n".join(parts) for parts in texts.values()])
+    model.slopes, model.offset = _calibrate(evidence, np.array(list(labels.values())))
     model.known.clear()
     return model
 
