@@ -42,6 +42,8 @@ EVIDENT = 15.0
 #: A worker remembers the outputs of this many words.
 REMEMBERED = 1_000_000
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+#: Words that the machine learns from.
+LETTERS = re.compile(r"[^\W\d_]{2,24}")
 #: Three or more single characters in a row, set apart by white space.
 SPELLED = re.compile(r"(?<!\S)\S(?:\s{1,3}\S){2,}(?!\S)")
 
@@ -172,8 +174,8 @@ class _Kernel:
 
     def __call__(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), self.rows.shape[1]))
-        for at in range(0, len(words), 2000):
-            word, codes, values = self._features(words[at:at + 2000])
+        for at in range(0, len(words), 200):
+            word, codes, values = self._features(words[at:at + 200])
             near = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             hit = np.flatnonzero(self.codes[near] == codes)
             hit = hit[np.argsort(word[hit], kind="stable")]
@@ -228,16 +230,23 @@ def _stems(word: str) -> list[str]:
     return [word[:end] for end in range(4, len(word))] + [word]
 
 
-def _witnesses(sentences: list[tuple[int, list[str], int]]) -> tuple[Counter, Counter]:
+def _witnesses(sentences: list[tuple[int, str, int]]) -> tuple[Counter, Counter]:
     """The words that make sentences toxic and all words of clean ones, with the number of different words they follow.
 
     Copies repeat a word after the same word, so they add nothing. A word is a witness if it or its
     beginning is much more frequent in toxic sentences, by the log-likelihood ratio of a Poisson count.
     """
-    follows: tuple[set, set] = (set(), set())
-    for _, words, label in sentences:
-        follows[label].update(zip(["", *words], words, strict=False))
-    clean, toxic = (Counter(word for _, word in pairs) for pairs in follows)
+    clean, toxic = words_of = (Counter(), Counter())
+    # Hashes of word pairs take much less memory than the pairs.
+    seen_pairs: tuple[set[int], set[int]] = (set(), set())
+    for _, text, label in sentences:
+        before = ""
+        for word in LETTERS.findall(text.lower()):
+            pair = hash((before, word))
+            if pair not in seen_pairs[label]:
+                seen_pairs[label].add(pair)
+                words_of[label][word] += 1
+            before = word
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for stems, words in zip(counts, (clean, toxic), strict=True):
         for word, times in words.items():
@@ -255,7 +264,7 @@ def _witnesses(sentences: list[tuple[int, list[str], int]]) -> tuple[Counter, Co
 def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300, passes: int = 4) -> ToxicityModel:
     """Learn from (document, sentence, label) rows; without both classes every text gets the score 0.5."""
     model = ToxicityModel(np.zeros(BUCKETS, np.float32))
-    bad, clean = _witnesses([(doc, re.findall(r"[^\W\d_]{2,24}", text.lower()), label) for doc, text, label in sentences])
+    bad, clean = _witnesses(sentences)
     if not bad or not clean:
         return model
     rng = np.random.default_rng(7)
@@ -284,7 +293,7 @@ def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300,
     for doc, text, label in sentences:
         texts.setdefault(doc, []).append(text)
         labels[doc] = label
-    evidence = model.evidence(["\n".join(parts) for parts in texts.values()])
+    evidence = np.concatenate([model.evidence(["\n".join(parts)]) for parts in texts.values()])
     model.slopes, model.offset = _calibrate(evidence, np.array(list(labels.values())))
     model.known.clear()
     return model
