@@ -110,6 +110,18 @@ def test_rules_are_mined_from_labels(spark):
     assert ["path:win"] in [r["words"] for r in mined] and all("path:read" not in r["words"] for r in mined)
 
 
+def test_pages_take_the_label_of_the_document_with_their_title_line(spark):
+    long = "Fish & chips & peas & " * 5
+    # Made-up documents and pages: short first lines, entities, and titles cut to 60 characters before and after escaping.
+    texts = ["Short line.\nMore text that follows the first line of the document.", "\n \n  Salt & \"pepper\" caf\u00e9\nb", long, "Other\nc", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1, 1), (1, 0, 0), (2, 1, 0), (3, 1, 0), (4, 1, 0)], "doc_id long, quality int, toxic int")
+    titles = ["Short line.", "Salt &amp; &#34;pepper&quot; caf&eacute;", long[:60].replace("&", "&amp;"), long.replace("&", "&amp;")[:60], "Short", ""]
+    pages = spark.createDataFrame([(str(i), f"<html><title>{t}</title>") for i, t in enumerate(titles)], "url string, html string")
+    found = {r["url"]: r["blocked"] for r in url_filter.pages_like_documents(pages, documents, labels).collect()}
+    assert found == {"0": True, "1": True, "2": False, "3": False}
+
+
 def test_mix_shares_shortages_among_siblings_first(spark):
     sizes = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     rows = [(i, "one two three four", lang, source) for i, (lang, source) in enumerate(k for k, n in sizes.items() for _ in range(n))]
