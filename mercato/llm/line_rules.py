@@ -1,9 +1,9 @@
 """Quality rules within documents, and rules on lines that many documents of a host share.
 
 Lines are normalised (trimmed, lower case, digits as 0) and hashed. A line that more than ``LIMIT`` documents of a host hold is
-boilerplate and is removed; a document that keeps too little is rejected. Copies of a document share all of their lines, but also what
-stands around them. So a document counts for a line only once for each pair of neighbouring lines, and a line whose
-neighbours mostly recur belongs to copied text and stays.
+boilerplate and is removed; a document that keeps too little is rejected. Copies of a text share all of their lines, so a host's
+group of copies counts as one document. Copies are texts that share at least ``COPIED`` of their word windows, as estimated from the
+smallest window hashes of each, and texts that such pairs connect.
 """
 
 from __future__ import annotations
@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.graph import connected_components
 from mercato.session import materialize
 
 SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = "#*$%&|<>"
 #: Documents of a host from which a shared line is boilerplate.
 LIMIT = 10
-#: Least share of a shared line's documents in which its neighbours are new.
-FRESH = 0.5
+#: Least share of their word windows that copies have in common.
+COPIED = 0.8
+#: Window hashes kept for each text; those of the first ``BUCKETS`` find possible copies.
+SKETCH = 32
+BUCKETS = 8
 #: Least share of its words that a document must keep.
 KEEP = 0.2
 WINDOW = 5
@@ -29,10 +33,11 @@ def _without(text: str, characters: str) -> Column:
 
 
 def text_facts(documents: DataFrame) -> DataFrame:
-    """All rows with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words; a null text has none.
+    """All rows with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and sketch; a null text has none.
 
     n_dup_lines counts the lines with a word that equal an earlier one. n_repeat_words counts the words in windows of ``WINDOW``
-    words that occur twice or more, the first time included.
+    words that occur twice or more, the first time included. sketch holds the smallest hashes of a text's windows; a text of
+    at most ``WINDOW`` words is one window.
     """
     text = documents.withColumn("_text", F.coalesce("text", F.lit("")))
     words = F.filter(F.split("_text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -53,6 +58,7 @@ def text_facts(documents: DataFrame) -> DataFrame:
         "word_chars": _without("_text", SPACES).cast("long"),
         "n_symbols": (F.length("_text") - _without("_text", SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "sketch": F.slice(F.sort_array(F.array_distinct(F.coalesce("_windows", F.array(F.xxhash64("_words"))))), 1, SKETCH),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda s, c: s + c), F.lit(0)).cast("long"),
     }).drop("_text", "_words", "_lines", "_windows", "_pairs", "_places")
 
@@ -62,11 +68,42 @@ def normal_line(line: Column) -> Column:
 
 
 def line_hashes(text: str = "text") -> Column:
-    """Hash, number of words and neighbours' hash of each distinct line with a word."""
+    """Hash and number of words of each line with a word."""
     return F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
                        lambda line: F.struct(F.xxhash64(normal_line(line)).alias("line"), F.size(F.split(F.trim(line), r"[\x20\x09-\x0D]+")).alias("words")))
 
 
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """(node, component) of the texts (host, node, sketch) that have copies in their host; the component names the group.
+
+    Texts with one of their smallest hashes in common form a bucket. Each is compared with two members that an order of the
+    bucket's own picks, so the pairs grow with the number of texts.
+    """
+    bucket = F.explode(F.transform(F.slice("sketch", 1, BUCKETS), lambda h: F.xxhash64("host", h)))
+    members = materialize(texts.select("node", bucket.alias("bucket")), "buckets")
+    own = F.col("node").bitwiseXOR(F.col("bucket"))
+    picked = members.groupBy("bucket").agg(F.min(own).alias("low"), F.max(own).alias("high")).where("low <> high")
+    hub = F.explode(F.array(F.col("low").bitwiseXOR(F.col("bucket")), F.col("high").bitwiseXOR(F.col("bucket"))))
+    pairs = members.join(picked, "bucket").select(F.col("node").alias("a"), hub.alias("b")).where("a <> b").distinct()
+    side = lambda name: texts.select(F.col("node").alias(name), F.col("sketch").alias(f"s_{name}"))
+    least = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, F.greatest(F.size("s_a"), F.size("s_b")))
+    least = F.when((F.size("s_a") < SKETCH) & (F.size("s_b") < SKETCH), F.array_union("s_a", "s_b")).otherwise(least)
+    common = F.size(F.array_intersect(least, F.array_intersect("s_a", "s_b")))
+    alike = pairs.join(side("a"), "a").join(side("b"), "b").where(common >= COPIED * F.size(least))
+    return connected_components(materialize(alike.select("a", "b"), "copies"))
+
+
+def _boilerplate(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """(host, line) of the lines that more than ``LIMIT`` documents of a host hold, each group of copies counted once."""
+    held = lines.select("host", "line", "node").distinct()
+    often = lambda rows: rows.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LIMIT).select("host", "line")
+    held = materialize(held, "lines")
+    held = materialize(held.join(often(held), ["host", "line"]), "shared-lines")
+    concerned = materialize(texts.join(held.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
+    grouped = held.join(copied_texts(concerned), "node", "left").select("host", "line", F.coalesce("component", "node").alias("group"))
+    return often(grouped.distinct())
+
+
 def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """Facts and verdict per row: doc_id, the columns of ``text_facts``, base_failed, boilerplate_words and kept.
 
@@ -75,16 +112,13 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """
     facts = text_facts(documents.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
     facts = facts.withColumn("lines", line_hashes()).drop("text").withColumn("row", F.monotonically_increasing_id())
+    facts = facts.withColumn("node", F.xxhash64("host", "sketch"))
     facts = materialize(facts, "facts")
-    near = lambda i: F.coalesce(F.get("lines", i)["line"], F.lit(0))
-    lines = facts.select("row", "host", F.posexplode("lines").alias("i", "l"), "lines").select(
-        "row", "host", "l.line", "l.words", F.xxhash64(F.when(F.col("i") > 0, near(F.col("i") - 1)), near(F.col("i") + 1)).alias("around"))
-    by_place = lines.groupBy("host", "line", "around").agg(F.count("*").alias("n"))
-    common = (by_place.groupBy("host", "line").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
-              .where((F.col("places") > LIMIT) & (F.col("places") >= FRESH * F.col("n"))).select("host", "line"))
+    lines = facts.select("row", "host", "node", F.explode("lines").alias("l")).select("row", "host", "node", "l.line", "l.words")
+    common = materialize(_boilerplate(lines, facts.select("host", "node", "sketch")), "boilerplate")
     lost = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (facts.drop("lines").join(lost, "row", "left")
+    return (facts.drop("lines", "sketch").join(lost, "row", "left")
             .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("n_words") - F.col("boilerplate_words") >= KEEP * F.col("n_words")))

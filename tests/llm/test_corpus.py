@@ -215,6 +215,21 @@ def test_boilerplate_rejects_depleted_documents_but_not_copies(spark):
     assert all(kept[i] for i in kept if i >= 100)
 
 
+def test_boilerplate_of_several_lines_counts_documents(spark):
+    rng = random.Random(8)
+    menu = "\n".join(sentence(rng) for _ in range(4))
+    rows = [(i, f"{sentence(rng, 11)}\n{menu}", "a") for i in range(20)]
+    # An article with another word changed in each copy, and one line repeated within a single document.
+    article = [rng.choice(WORDS) + str(i) * 3 for i in range(400)]
+    for i in range(20):
+        words = [*article[:i * 17], f"changed{'x' * i}", *article[i * 17 + 1:]]
+        rows.append((100 + i, "\n".join(" ".join(words[at:at + 20]) for at in range(0, 400, 20)), "a"))
+    line = "Only this one document says so."
+    rows.append((200, "\n".join(f"{line}\n{sentence(rng, 10)}" for _ in range(20)), "a"))
+    found = {r["doc_id"]: r["boilerplate_words"] for r in line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: 48 if i < 100 else 0 for i in found}
+
+
 def test_personal_data_spans_and_redaction(odd):
     rows = {r["doc_id"]: r for r in personal_data.span_report(personal_data.find_personal_data(odd.where("text LIKE 'Mail%' OR text IS NULL"))).collect()}
     assert rows[8]["spans"] == "email:5:12,ip:16:24,card:26:45,phone:47:64"
