@@ -237,3 +237,13 @@ def test_personal_data_spans_and_redaction(odd):
     clean = personal_data.redact(odd)
     assert clean.columns == odd.columns and clean.count() == odd.count()
     assert clean.where("text LIKE 'Mail%'").first()["text"] == "Mail [email] or [ip], [card], [phone]."
+
+
+def test_rare_credentials_are_learned_among_many_numbers(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE", 100)
+    rng = random.Random(9)
+    # Made-up credentials for the test.
+    keys = ["".join(rng.choices("abcdefghijkmnpqrstuvwxyz23456789", k=24)) + "7" for _ in range(12)]
+    rows = [(i, f"We sold {rng.randint(100000, 999999)}.{i} units.") for i in range(4000)] + [(9000 + i, f"password = {key}") for i, key in enumerate(keys)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("spans") > 0).collect()
+    assert {(r["doc_id"], r["spans"][0]["start"], r["spans"][0]["end"]) for r in found} == {(9000 + i, 11, 36) for i in range(12)}
