@@ -247,3 +247,13 @@ def test_rare_credentials_are_learned_among_many_numbers(spark, monkeypatch):
     rows = [(i, f"We sold {rng.randint(100000, 999999)}.{i} units.") for i in range(4000)] + [(9000 + i, f"password = {key}") for i, key in enumerate(keys)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("spans") > 0).collect()
     assert {(r["doc_id"], r["spans"][0]["start"], r["spans"][0]["end"]) for r in found} == {(9000 + i, 11, 36) for i in range(12)}
+
+
+def test_personal_numbers_without_a_plus_are_redacted(spark):
+    # Made-up numbers for the test; the bank account is a published example.
+    texts = {"SSN 123-45-6789.": "SSN [secret].", "Ring 555-123-4567 now": "Ring [secret] now", "Ring (555) 123-4567 now": "Ring [secret] now",
+             "Pay DE89 3704 0044 0532 0130 00 today": "Pay [secret] today", "account number: 12345678": "account number: [secret]",
+             "On 2024-05-17 we sold 1234567 of 10 000 000": "On 2024-05-17 we sold 1234567 of 10 000 000"}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(documents).collect()}
+    assert clean == dict(enumerate(texts.values()))
