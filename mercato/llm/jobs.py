@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import line_rules, mixing, near_duplicates, packing, personal_data, quality, toxicity, url_filter, vector_search
+from mercato.llm import byte_tokens, fill_in_middle, line_rules, mixing, near_duplicates, packing, personal_data, quality, toxicity, url_filter, vector_search
 from mercato.llm.tables import held_out, read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -23,6 +23,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_ranks_file() -> str:
+    """Ranks of the byte-level vocabulary, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def _scored(scored: DataFrame, score: str, cut: float) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), F.col(score).alias("score"), (F.col(score) >= cut).cast("int").alias("predicted"))
 
@@ -88,3 +93,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where personal data and secrets stand in each document."""
     return personal_data.span_report(personal_data.find_personal_data(read_table(spark, folder, "documents")))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut for a fill-in-the-middle example, with digests of the example and of the text read back from it."""
+    return fill_in_middle.middle_digests(read_table(spark, folder, "documents"), seed=7)
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level tokens, and a digest of the text that they decode to."""
+    return byte_tokens.token_digests(read_table(spark, folder, "documents"), byte_ranks_file())
