@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.functions.json import JSON_TIMES
 from mercato.sources.store import Store
@@ -101,6 +102,22 @@ def return_queue(store: Store) -> DataFrame:
                     "total_price", "full_name", "phone", "address", "city", "state", "country"))
 
 
+def reconcile_orders(store: Store) -> DataFrame:
+    """Orders whose stored total differs from what their lines, tax and shipping come to.
+
+    Columns: order_id, total_price, expected_total, difference (positive if the buyer was charged too much), payment_status. Copies of a line
+    count once and a negative quantity as none. The expected total is rounded half up to a whole unit, as at checkout.
+    """
+    lines = store.items.select("id", "order_id", "quantity", "price").dropDuplicates(["order_id", "id"])
+    sums = lines.groupBy("order_id").agg(F.sum(F.col("price") * F.greatest("quantity", F.lit(0))).alias("_lines"))
+    paid = store.payments.groupBy("order_id").agg(F.min_by("payment_status", "id").alias("payment_status"))
+    orders = store.orders.select(F.col("id").alias("order_id"), "total_price", "tax_price", "shipping_price").join(sums, "order_id", "left")
+    expected = F.round(F.coalesce("_lines", F.lit(0)) + F.col("tax_price") + F.col("shipping_price"), 0).cast(T.DecimalType(20, 2))
+    wrong = orders.withColumn("expected_total", expected).where("total_price <> expected_total").join(paid, "order_id", "left")
+    difference = (F.col("total_price") - F.col("expected_total")).cast(T.DecimalType(21, 2))
+    return wrong.select("order_id", "total_price", "expected_total", difference.alias("difference"), "payment_status")
+
+
 # DuckDB SQL stating the same results over the raw tables, for tests of the operators above.
 def _documents_sql(line_fields, where: str, with_payment: bool = False) -> str:
     names = {"order_item_id": "id"}
@@ -138,3 +155,13 @@ SELECT r.id, r.order_id, r.reason, r.status, r.created_at, u.name AS buyer_name,
 FROM return_requests r JOIN store_users u ON u.id = r.buyer_id JOIN store_orders o ON o.id = r.order_id
 LEFT JOIN shipping_info s ON s.order_id = r.order_id
 """
+
+RECONCILE_ORDERS_SQL = """
+WITH sums AS (SELECT order_id, SUM(price * greatest(quantity, 0)) AS lines
+              FROM (SELECT DISTINCT id, order_id, quantity, price FROM order_items) GROUP BY 1),
+t AS (SELECT o.id AS order_id, o.total_price,
+             CAST(ROUND(COALESCE(s.lines, 0) + o.tax_price + o.shipping_price, 0) AS DECIMAL(20,2)) AS expected_total
+      FROM store_orders o LEFT JOIN sums s ON s.order_id = o.id)
+SELECT t.order_id, total_price, expected_total, CAST(total_price - expected_total AS DECIMAL(21,2)) AS difference, payment_status
+FROM t LEFT JOIN payments p ON p.order_id = t.order_id WHERE total_price <> expected_total
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.json import JSON_TIMES
+from mercato.operators import baskets, customers, demand
 from mercato.operators import catalog as C
 from mercato.operators import checkout as K
 from mercato.operators import lifecycle as L
@@ -362,3 +363,27 @@ def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def buyer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return S.buyer_lifetime_value(read_store(spark, folder))
+
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """The "customers also bought" shelf of every product."""
+    return baskets.also_bought(read_store(spark, folder))
+
+
+def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which accounts belong to the same person."""
+    return customers.resolve_customers(read_store(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(read_store(spark, folder))
+
+
+def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly money check of all stored order totals."""
+    return O.reconcile_orders(read_store(spark, folder))
+
+
+def restock_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to order for the month after the extract, with the forecasts of the six months before it."""
+    return demand.restock_plan(read_store(spark, folder), "2025-01-01")
