@@ -128,18 +128,13 @@ class Checkout:
     payments: DataFrame
 
 
-def place_orders(carts: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY,
-                 seen_cart_ids: DataFrame | None = None) -> Checkout:
-    """Validate and price every cart, and create orders, lines, shipping rows and payments.
+def place_orders(carts: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY) -> Checkout:
+    """Validate and price every cart, and create orders, lines, shipping rows and payments."""
+    return place_marked(first_submissions(carts), products, policy)
 
-    ``seen_cart_ids`` (a frame with ``cart_id``) marks carts already placed or
-    checked earlier, so their submissions here are duplicates too.
-    """
-    marked = first_submissions(carts)
-    if seen_cart_ids is not None:
-        seen = seen_cart_ids.select("cart_id").distinct().withColumn("_seen", F.lit(True))
-        marked = marked.join(seen, "cart_id", "left").withColumn(
-            "_duplicate", F.col("_duplicate") | F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen")
+
+def place_marked(marked: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY) -> Checkout:
+    """``place_orders`` for carts whose ``_duplicate`` tells whether their cart_id was submitted before."""
     fresh = marked.where(~F.col("_duplicate")).drop("_duplicate")
     lines = materialize(cart_lines(fresh, products), "cart_lines")
     checked = checked_carts(fresh, products, policy, lines)

@@ -22,10 +22,11 @@ from mercato.operators import orders as O
 from mercato.operators import sales as S
 from mercato.plans import reports as R
 from mercato.session import run_folder
+from mercato.sources.schema import REQUEST_SCHEMAS
 from mercato.sources.snapshot import export_documents, run_concurrently, write_snapshot, write_table
 from mercato.sources.store import read_store, read_table, table_path
 from mercato.streaming import carts as SC
-from mercato.streaming import events as SE
+from mercato.streaming import orders as SO
 
 AS_OF = "2024-12-31 23:59:59"
 MONTH_START = "2024-12-01 00:00:00"
@@ -341,20 +342,37 @@ def _file_or_folder(folder: str, name: str) -> str:
     return table_path(folder, name)[:-1] + "[t]"
 
 
+def _write_next_store(spark: SparkSession, store, results: DataFrame, out: str) -> None:
+    after = SO.next_store(store, results)
+    write_snapshot(spark, f"{out}/store", {t: after[t] for t in ("store_orders", "payments", "return_requests", "store_products")})
+
+
 def stream_order_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the event log as a stream; returns each touched order's state after its last event."""
+    """Apply the event log as a stream and write the next snapshot; returns each touched order's state after its last event."""
     store = read_store(spark, folder)
     out = run_folder(spark, "stream_order_events")
-    log = SE.run_stream(spark, _file_or_folder(folder, "order_events"), store, out)
-    return SE.final_states(log)
+    events = spark.readStream.schema(REQUEST_SCHEMAS["order_events"]).parquet(_file_or_folder(folder, "order_events"))
+    results = SO.apply_log(spark, SO.as_order_log(events), store, out)
+    _write_next_store(spark, store, results, out)
+    return SO.final_states(results)
+
+
+def run_order_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the order log as a stream, with the payments and returns that it opens, and write the next snapshot; returns every event's outcome."""
+    store = read_store(spark, folder)
+    out = run_folder(spark, "run_order_log")
+    events = spark.readStream.schema(REQUEST_SCHEMAS["order_log"]).parquet(_file_or_folder(folder, "order_log"))
+    results = SO.apply_log(spark, events, store, out)
+    _write_next_store(spark, store, results, out)
+    return SO.outcomes(results)
 
 
 def stream_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Place carts as a stream against the catalog read at start; returns every cart's outcome."""
     products = read_store(spark, folder).products
     out = run_folder(spark, "stream_carts")
-    log = SC.run_stream(spark, _file_or_folder(folder, "carts"), products, out)
-    return SC.outcomes(log)
+    carts = spark.readStream.schema(REQUEST_SCHEMAS["carts"]).parquet(_file_or_folder(folder, "carts"))
+    return SC.place_arriving(spark, carts, products, out)["outcomes"]
 
 
 def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,10 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
         ("seq", KEY), ("ts", TIME), ("kind", TEXT), ("order_id", KEY), ("tran_id", TEXT),
         ("verdict", TEXT), ("status", TEXT), ("buyer_id", KEY), ("reason", TEXT),
         ("description", TEXT), ("return_id", KEY), ("admin_note", TEXT)),
+    "order_log": _struct(
+        ("seq", KEY), ("ts", TIME), ("kind", TEXT), ("order_id", KEY), ("buyer_id", KEY), ("amount", MONEY),
+        ("tran_id", TEXT), ("verdict", TEXT), ("status", TEXT), ("return_id", KEY), ("reason", TEXT),
+        ("description", TEXT), ("admin_note", TEXT)),
 }
 
 ALL_SCHEMAS = {**RAW_SCHEMAS, **REQUEST_SCHEMAS}

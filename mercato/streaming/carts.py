@@ -1,65 +1,62 @@
 """Checkout as a continuous job over a stream of carts.
 
-Each micro-batch is validated, priced and placed against the catalog snapshot
-read at start; a cart_id seen in any committed earlier batch makes a later
-submission a duplicate; the batch's cart ids are probed against the outcome
-history, which Spark leaves unshuffled when the batch's keys are small enough
-to broadcast. Order ids
-derive from each cart's seq, so a re-run batch creates the same ids, and the
-batch log makes a retried batch apply once.
+Spark's keyed state remembers the first submission of each cart_id, so a later one is a duplicate in any batch. Each micro-batch is validated, priced and
+placed against the catalog snapshot read at start, and its tables are written into folders named by the batch, which a repeated batch
+overwrites. Order ids derive from each cart's seq, so a repeated batch creates the same ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from mercato.operators import checkout as K
-from mercato.session import materialize
-from mercato.sources.schema import REQUEST_SCHEMAS
-from mercato.sources.snapshot import write_table
-from mercato.streaming.batches import BatchLog
+from mercato.sources.schema import RAW_SCHEMAS, REQUEST_SCHEMAS
+from mercato.streaming.orders import STATE_STORE
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("cart_id", T.LongType()),
     T.StructField("outcome", T.StringType()), T.StructField("order_id", T.LongType()),
     *[T.StructField(c, T.DecimalType(20, 2)) for c in ("subtotal", "tax_price", "shipping_price", "total_price")]])
+TABLES = ("outcomes", "store_orders", "order_items", "shipping_info", "payments")
 
 
-def apply_batch(spark: SparkSession, products: DataFrame, log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    if batch_id in log.committed():
-        return
-    attempt = log.new_attempt(batch_id)
-    carts = materialize(batch, "cart_batch")
-    asked = carts.select("cart_id").distinct()
-    seen = log.read("outcomes", OUTCOME_SCHEMA, batch_id).select("cart_id").join(asked, "cart_id", "left_semi")
-    result = K.place_orders(carts, products, seen_cart_ids=seen)
-    write_table(result.outcomes, attempt, "outcomes")
-    write_table(result.orders, attempt, "store_orders")
-    write_table(result.lines, attempt, "order_items")
-    write_table(result.shipping, attempt, "shipping_info")
-    write_table(result.payments, attempt, "payments")
-    log.commit(batch_id, attempt)
+class FirstSubmissions(StatefulProcessor):
+    """Marks every submission of a cart_id after its first."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seq long")
 
-def run_stream(spark: SparkSession, source_dir: str, products: DataFrame, state_dir: str,
-               max_files_per_trigger: int | None = None) -> BatchLog:
-    """Place every cart file available now under ``source_dir``; resumable from ``state_dir``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMAS["carts"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = BatchLog(spark, f"{state_dir}/log")
-    query = (reader.parquet(source_dir).writeStream
-             .foreachBatch(lambda df, batch_id: apply_batch(spark, products, log, df, batch_id))
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return log
+    def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
+        first = self.seen.get()[0] if self.seen.exists() else None
+        for cart in sorted(rows, key=lambda c: c["seq"]):
+            yield Row(**cart.asDict(), _duplicate=first is not None)
+            if first is None:
+                first = cart["seq"]
+                self.seen.update((first,))
 
 
-def outcomes(log: BatchLog) -> DataFrame:
-    return log.read("outcomes", OUTCOME_SCHEMA)
+def place_arriving(spark: SparkSession, carts: DataFrame, products: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Place all streamed ``carts`` available now and return the tables of this and all earlier runs in ``folder``, by name.
 
+    A later run continues where the last one stopped, from its checkpoint.
+    """
+    spark.conf.set(*STATE_STORE)
+    marked = carts.groupBy("cart_id").transformWithState(
+        FirstSubmissions(), T.StructType([*REQUEST_SCHEMAS["carts"], T.StructField("_duplicate", T.BooleanType())]), "Append", "None")
 
-def placed(log: BatchLog, table: str, schema: T.StructType) -> DataFrame:
-    return log.read(table, schema)
+    def place(batch: DataFrame, batch_id: int) -> None:
+        write = lambda df, table: df.write.mode("overwrite").parquet(f"{folder}/{table}/batch={batch_id}")
+        # Written first, so that the keyed state is read once.
+        write(batch, "carts")
+        placed = K.place_marked(spark.read.parquet(f"{folder}/carts/batch={batch_id}"), products)
+        for table, rows in zip(TABLES, (placed.outcomes, placed.orders, placed.lines, placed.shipping, placed.payments), strict=True):
+            write(rows, table)
+
+    query = marked.writeStream.foreachBatch(place).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    schemas = {"outcomes": OUTCOME_SCHEMA, **RAW_SCHEMAS}
+    return {table: spark.read.parquet(f"{folder}/{table}").select(schemas[table].names) for table in TABLES}

@@ -13,7 +13,7 @@ STATUSES = {"Processing", "Shipped", "Delivered", "Cancelled", "Returned"}
 COD = "Cash On Delivery"
 
 
-def load(con):
+def load(con, log="order_events"):
     orders = {r[0]: {"status": r[1], "paid_at": r[2], "created_at": r[3], "buyer": r[4]}
               for r in con.execute("SELECT id, order_status, paid_at, created_at, buyer_id FROM store_orders").fetchall()}
     pays = {}
@@ -29,8 +29,8 @@ def load(con):
             "SELECT id, order_id, status, admin_note, resolved_at FROM return_requests ORDER BY id").fetchall():
         ret_order[rid] = oid
         rets.setdefault(oid, {"id": rid, "status": status, "note": note, "resolved": resolved})
-    events = con.execute("""SELECT DISTINCT seq, ts, kind, order_id, tran_id, verdict, status, buyer_id, reason,
-                                   description, return_id, admin_note FROM order_events""").fetchall()
+    events = con.execute(f"""SELECT DISTINCT seq, ts, kind, order_id, tran_id, verdict, status, buyer_id, reason,
+                                    description, return_id, admin_note FROM {log}""").fetchall()
     return orders, pays, by_intent, rets, ret_order, events
 
 

@@ -12,17 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import baskets, customers, demand, orders
-from mercato.sources.schema import RAW_SCHEMAS
 from mercato.sources.store import Store, read_store
+from tests.made import made_store
 from tests.oracle import assert_same
 
 
-def made_store(spark, **tables) -> Store:
-    """A store of the given rows, each a dict of some columns; tables not given are empty."""
-    return Store({name: spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in tables.get(name, [])], schema)
-                  for name, schema in RAW_SCHEMAS.items()})
-
-
 def people(store: Store) -> dict[int, tuple[int, int]]:
     return {r.user_id: (r.person_id, r.accounts) for r in customers.resolve_customers(store).collect()}
 
