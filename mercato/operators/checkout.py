@@ -152,11 +152,8 @@ def created_rows(placed: DataFrame, cart_line_rows: DataFrame, policy: Policy =
 
     ``cart_line_rows`` are the carts' lines already joined to the catalog (``cart_lines``).
     """
-    money = T.DecimalType(10, 2)
     orders = placed.select(
-        F.col("order_id").alias("id"), "buyer_id", F.col("total_price").try_cast(money).alias("total_price"),
-        F.col("tax_price").try_cast(money).alias("tax_price"),
-        F.col("shipping_price").try_cast(money).alias("shipping_price"),
+        F.col("order_id").alias("id"), "buyer_id", "total_price", "tax_price", "shipping_price",
         F.lit("Processing").alias("order_status"), F.lit(None).cast("timestamp_ntz").alias("paid_at"),
         F.col("ts").alias("created_at"))
     lines = cart_line_rows.join(placed.select("seq", "order_id", "ts"), "seq").select(
@@ -169,8 +166,7 @@ def created_rows(placed: DataFrame, cart_line_rows: DataFrame, policy: Policy =
         F.col("phone_number").alias("phone"))
     cod = F.col("payment_method") == F.lit(policy.cod_method)
     intent = F.when(cod, F.concat(F.lit("cod_"), F.col("order_id").cast("string"))).otherwise(
-        F.concat(F.lit("tran_"), F.col("order_id").cast("string"), F.lit("_"),
-                 _epoch_millis(F.col("ts")).cast("string")))
+        online_intent(F.col("order_id"), F.col("ts")))
     payments = placed.select(
         F.col("order_id").alias("id"), "order_id",
         F.when(cod, F.lit("Cash On Delivery")).otherwise(F.lit("Online")).alias("payment_type"),
@@ -184,9 +180,14 @@ def _epoch_millis(ts: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def online_intent(order_id: Column, ts: Column) -> Column:
+    """The intent id of an online payment of an order that is opened at ``ts``."""
+    return F.concat(F.lit("tran_"), order_id.cast("string"), F.lit("_"), _epoch_millis(ts).cast("string"))
+
+
 def open_payments(orders: DataFrame, payments: DataFrame, requests: DataFrame, order_cols: list[str],
-                  key: str) -> tuple[DataFrame, DataFrame]:
-    """Online payment requests: (outcomes, new Pending payments).
+                  key: str, as_of) -> tuple[DataFrame, DataFrame]:
+    """Online payment requests handled at ``as_of``: (outcomes, new Pending payments with the intent that the gateway will name).
 
     ``requests`` has order_id, buyer_id, total_amount and the columns named by
     ``order_cols`` (application order) and ``key`` (a unique request key).
@@ -204,8 +205,8 @@ def open_payments(orders: DataFrame, payments: DataFrame, requests: DataFrame, o
                                        F.lit("payment_exists")).otherwise(F.col("_pre")))
     new = r.where(F.col("outcome") == "ok").select(
         ids.request_id(F.col(key)).alias("id"), "order_id", F.lit("Online").alias("payment_type"),
-        F.lit("Pending").alias("payment_status"), F.lit(None).cast("string").alias("payment_intent_id"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"))
+        F.lit("Pending").alias("payment_status"), online_intent(F.col("order_id"), X.ts_lit(as_of)).alias("payment_intent_id"),
+        X.ts_lit(as_of).alias("created_at"))
     return r.drop("_owner", "_paid", "_pre", "_key", "_first"), new
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercato.functions.json import JSON_TIMES
 from mercato.operators import baskets, customers, demand
 from mercato.operators import catalog as C
+from mercato.operators import changes as M
 from mercato.operators import checkout as K
 from mercato.operators import lifecycle as L
 from mercato.operators import orders as O
@@ -167,8 +168,8 @@ def product_ratings(spark: SparkSession, folder: str) -> DataFrame:
     store = read_store(spark, folder)
     out = run_folder(spark, "product_ratings")
     refreshed = C.refresh_ratings(store.products, store.reviews)
-    write_table(refreshed, out, "store_products")
-    return spark.read.parquet(table_path(out, "store_products")).select("id", "ratings")
+    written = write_snapshot(spark, out, {"store_products": refreshed})
+    return spark.read.parquet(written["store_products"]).select("id", "ratings")
 
 
 def verified_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,6 +384,12 @@ def buyer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return S.buyer_lifetime_value(read_store(spark, folder))
 
 
+def match_verifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of every one-time code and reset token that came back."""
+    issued, attempts = M.name_accounts(read_table(spark, folder, "issued_codes"), read_table(spark, folder, "code_attempts"))
+    return M.match_verifications(issued, attempts)
+
+
 def also_bought(spark: SparkSession, folder: str) -> DataFrame:
     """The "customers also bought" shelf of every product."""
     return baskets.also_bought(read_store(spark, folder))

@@ -72,6 +72,9 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
         ("seq", KEY), ("ts", TIME), ("kind", TEXT), ("order_id", KEY), ("buyer_id", KEY), ("amount", MONEY),
         ("tran_id", TEXT), ("verdict", TEXT), ("status", TEXT), ("return_id", KEY), ("reason", TEXT),
         ("description", TEXT), ("admin_note", TEXT)),
+    "issued_codes": _struct(("id", KEY), ("purpose", TEXT), ("email", TEXT), ("code", TEXT), ("issued_at", TIME)),
+    "code_attempts": _struct(("id", KEY), ("purpose", TEXT), ("email", TEXT), ("code", TEXT), ("attempted_at", TIME)),
+    "model_replies": _struct(("prompt_id", KEY), ("reply", TEXT)),
 }
 
 ALL_SCHEMAS = {**RAW_SCHEMAS, **REQUEST_SCHEMAS}
