@@ -7,10 +7,11 @@ maxima of the parts' registers, and the more two sets share, the more of their r
 1. Documents with equal sets are one node from the start, so exact copies cost one row each.
 2. Runs of registers (bands) form buckets. In each bucket, every set is paired with two members picked
    by an order of the bucket's own. The pairs are few, and link most of a large group.
-3. Sets whose buckets still hold several groups are compared across groups, if they share one of their rarest
-   shingles: a share of (1 - limit) of each set, in one order for all, cannot miss a pair that reaches the limit.
+3. Sets whose buckets still hold several groups look for each other by their rarest shingles: a share of (1 - limit) of each set, in one order
+   for all, cannot miss a pair that reaches the limit. Each is first compared with the most usual set that shares such a shingle, then groups
+   that are still apart are compared in full.
 
-In both steps the likelihood of the two register lists gives an estimate of the similarity. Pairs that could reach the
+In all steps the likelihood of the two register lists gives an estimate of the similarity. Pairs that could reach the
 limit are compared on their full shingle sets, and only these links count.
 """
 
@@ -21,9 +22,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from mercato.functions.graph import connected_components
 from mercato.session import materialize
@@ -37,6 +38,8 @@ DEVIATIONS = 5
 HUBS = 16
 #: Shingles are counted by this many of their bits.
 RARITY_BITS = 17
+#: Up to this many sets with a rare shingle in common are paired directly.
+FEW = 30
 #: Shingles hashed into all registers at a time.
 CHUNK = 2_000
 
@@ -149,15 +152,18 @@ def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("s_a", "s_b")).select("a", "b")
 
 
-def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components among ``sets`` (set_id, component, shingles) that could reach the limit."""
-    place = lambda hashes: (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+def _place(hashes: np.ndarray) -> np.ndarray:
+    """Cell in which a shingle is counted."""
+    return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many of ``sets`` (shingles) the shingles of each cell occur."""
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
             for packed in batch["shingles"]:
-                np.add.at(total, place(np.frombuffer(packed, np.uint64)), 1)
+                np.add.at(total, _place(np.frombuffer(packed, np.uint64)), 1)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"place": found, "n": total[found]})
 
@@ -165,23 +171,95 @@ def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     for row in sets.select("shingles").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
         counts[row["place"]] = row["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    return counts
+
+
+def _rare_shingles(sets: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
+    """(set_id, component, n, usual, i, shingle): the rarest shingles of ``sets`` (set_id, component, shingles), which two sets that reach the limit share.
 
-    @F.pandas_udf(ArrayType(LongType()))
-    def rarest(shingles: pd.Series) -> pd.Series:
+    ``usual`` tells how common a set's shingles are: of copies with changes, the least changed one has the highest.
+    """
+    @F.pandas_udf("usual double, rarest array<long>")
+    def rarest(shingles: pd.Series) -> pd.DataFrame:
         out = []
         for packed in shingles:
             hashes = np.frombuffer(packed, np.uint64)
+            often = counts.value[_place(hashes)]
             size = len(hashes) + percent * len(hashes) // -100 + 1
-            out.append(hashes[np.lexsort((hashes, shared.value[place(hashes)]))[:size]].astype(np.int64))
-        return pd.Series(out)
+            out.append((np.log(often).mean(), hashes[np.lexsort((hashes, often))[:size]].astype(np.int64)))
+        return pd.DataFrame(out, columns=["usual", "rarest"])
+
+    found = sets.select("set_id", "component", (F.length("shingles") / 8).alias("n"), rarest("shingles").alias("r"))
+    return materialize(found.select("set_id", "component", "n", "r.usual", F.posexplode("r.rarest").alias("i", "shingle")), "rarest")
+
+
+def _central_pairs(words: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set with the most usual one among those that have a rare shingle in common with it.
+
+    If a copy is not similar to the least changed one, then to another only because both have the same changes. So these few pairs link nearly all of a large
+    group of changed copies.
+    """
+    key = F.struct("usual", "set_id")
+    hubs = words.groupBy("shingle").agg(F.max_by(F.struct("set_id", "component"), key).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    apart = words.join(hubs.select("shingle", "hub"), "shingle").where("component <> hub.component")
+    return apart.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
+
+
+def _possible_pairs(words: DataFrame, full: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a rare shingle and could reach the limit.
 
-    words = materialize(sets.select("set_id", "component", (F.length("shingles") / 8).alias("n"), F.posexplode(rarest("shingles")).alias("i", "shingle")), "rarest")
-    other = words.toDF("b", "other", "m", "j", "shingle")
+    Few sets with a shingle in common are all paired; many are told apart by ``_changed_alike``.
+    """
+    key = F.struct("usual", "set_id")
+    shared = words.groupBy("shingle").agg(F.count("*").alias("sets"), F.max_by("set_id", key).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y"))
+    words = materialize(words.join(shared.where("x <> y").select("shingle", "sets", "hub"), "shingle"), "apart")
+    small = words.where(F.col("sets") <= FEW).select("set_id", "component", "n", "i", "shingle")
+    other = small.toDF("b", "other", "m", "j", "shingle")
     # What two sets share from their first common shingle on has to be enough.
     near = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    return (words.withColumnRenamed("set_id", "a").join(other, "shingle")
-            .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & near).select("a", "b").distinct())
+    few = (small.withColumnRenamed("set_id", "a").join(other, "shingle")
+           .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & near).select("a", "b"))
+    return few.union(_changed_alike(words.where(F.col("sets") > FEW).select("set_id", "component", "hub").distinct(), full, counts, percent)).distinct()
+
+
+def _changed_alike(members: DataFrame, full: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (set_id, component, hub) with the same hub that could reach the limit, one of them not similar to the hub.
+
+    Each set is described by its changes, what it adds to the hub and what it lacks. Write l and m for the numbers lacking and added, c for the changes that two sets
+    have in common, r for limit / (1 + limit) and H for the hub's size. Two sets a and b reach the limit only if
+
+        c >= k(a) + (1 - r) l(b) + r m(b),    k(a) = r (size(a) + H) - H + l(a).
+
+    k(a) is above 0 just when a is not similar to the hub. Two lists with c common entries share one among the first (length - c + 1) of each, in any
+    one order, and have c entries left there. The rarest changes come first, so copies with changes of their own meet seldom, however many there are.
+    """
+    whole = 100 + percent
+
+    @F.pandas_udf("apart long, changed long, size int, long array<long>, short array<long>")
+    def changes(sets: pd.Series, hubs: pd.Series) -> pd.DataFrame:
+        out = []
+        for own, hub in zip(sets, hubs, strict=True):
+            own, hub = np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64)
+            added, lacking = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
+            # About as many copies lack a shingle as the hub's most frequent one is more frequent.
+            most = counts.value[_place(hub)].max()
+            often = np.concatenate([counts.value[_place(added)], most - counts.value[_place(lacking)]])
+            entries = np.concatenate([added, ~lacking])
+            entries = entries[np.lexsort((entries, often))].astype(np.int64)
+            # In whole numbers, as a rounded fraction could leave out an entry or take one too many.
+            apart = percent * (len(own) + len(hub)) - whole * (len(hub) - len(lacking))
+            changed = 100 * len(lacking) + percent * len(added)
+            out.append((apart, changed, len(entries), entries[:len(entries) + apart // -whole + 1] if apart > 0 else None, entries[:len(entries) - changed // whole]))
+        return pd.DataFrame(out, columns=["apart", "changed", "size", "long", "short"])
+
+    sized = members.join(full, "set_id").join(full.select(F.col("set_id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    described = materialize(sized.select("set_id", "component", "hub", changes("shingles", "of_hub").alias("c")), "changes")
+    strangers = described.select(F.col("set_id").alias("a"), "component", "hub", "c.apart", F.col("c.size").alias("n"), F.posexplode("c.long").alias("i", "change"))
+    others = described.select(F.col("set_id").alias("b"), F.col("component").alias("other"), "hub", "c.changed", F.col("c.size").alias("m"), F.posexplode("c.short").alias("j", "change"))
+    # What two lists share from their first common entry on has to be enough.
+    near = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) * whole >= F.col("apart") + F.col("changed")
+    pairs = strangers.join(others, ["hub", "change"]).where((F.col("component") != F.col("other")) & near)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -224,9 +302,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     labelled = shared.select("bucket", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
     undecided = labelled.join(apart, "bucket", "left_semi").select("set_id", "component").distinct()
-    rest = _possible_pairs(materialize(full.join(undecided, "set_id"), "undecided"), percent)
-    more = materialize(_linked(_likely(rest, sets, limit), full, percent), "links")
+    compared = materialize(full.join(undecided, "set_id"), "undecided")
+    counts = documents.sparkSession.sparkContext.broadcast(_shingle_counts(compared))
+    words = _rare_shingles(compared, counts, percent)
+    stars = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    central = materialize(_linked(_likely(_central_pairs(words), sets, limit), full, percent), "links")
+    groups = materialize(connected_components(stars.union(central)), "groups")
+
     stars = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    regrouped = words.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    more = materialize(_linked(_likely(_possible_pairs(regrouped, full, counts, percent), sets, limit), full, percent), "links")
     final = connected_components(stars.union(more))
 
     joined = sketches.select("doc_id", "n_shingles", "set_id").join(final.withColumnRenamed("node", "set_id"), "set_id", "left")
