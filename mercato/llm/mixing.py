@@ -24,7 +24,7 @@ BROADCAST_ROWS = 100_000
 def word_count(text: str = "text") -> Column:
     """Number of words of a text, 0 for null and blank ones."""
     trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"[\x20\x09-\x0D]+(?!\z)"))).cast("long")
+    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"[\x20\x09-\x0D]++(?!\z)"))).cast("long")
 
 
 def _share_among_siblings(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
@@ -92,7 +92,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
               .groupBy(*names).agg(F.max(F.when(F.col("taken") <= F.col("rest"), F.col("_place"))).alias("at"), F.min("_place").alias("first")))
     ends = plan.join(inside, names, "left").select(*names, "whole", F.coalesce("at", F.col("first") - 1, F.lit(-1)).alias("end"))
     taken = keyed.join(leaf(ends), names).withColumn("epochs", (F.col("whole") + (F.col("_place") <= F.col("end")).cast("int")).cast("int"))
-    return taken.where((F.col("epochs") > 0) & F.col("text").isNotNull() & (F.trim("text") != "")).select(*documents.drop("epochs").columns, "epochs")
+    return taken.where((F.col("epochs") > 0) & F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*documents.drop("epochs").columns, "epochs")
 
 
 def repeat_epochs(mixed: DataFrame) -> DataFrame:

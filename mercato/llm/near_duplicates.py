@@ -105,7 +105,6 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
 
 def _sketched(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, registers) of every document."""
-    id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,7 +116,9 @@ def _sketched(documents: DataFrame, width: int) -> DataFrame:
                 "registers": [registers(x) if len(x) else None for x in found],
             })
 
-    return documents.select("doc_id", "text").mapInPandas(sketch, f"doc_id {id_type}, n_shingles long, set_id long, registers binary")
+    # Ids travel as text: in pandas, a null would turn whole numbers into fractions.
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return texts.mapInPandas(sketch, "doc_id string, n_shingles long, set_id long, registers binary").withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, limit: float) -> DataFrame:

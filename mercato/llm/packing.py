@@ -14,9 +14,11 @@ which many copies have does not end in one task.
 from __future__ import annotations
 
 import bisect
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,10 @@ from pyspark.sql import functions as F
 from mercato.session import materialize
 
 END = 1
-#: A worker remembers the token ids of this many words.
-REMEMBERED = 1_500_000
+#: A worker remembers the token ids of this many words, about 150 bytes each.
+REMEMBERED = 600_000
+#: Characters tokenised at a time. A longer text is taken alone.
+CHUNK = 8_000_000
 #: Pieces numbered by one task at a time.
 SHARE = 100_000
 
@@ -35,28 +39,28 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts through a tokenizer that never joins text across white space.
+    """Token ids of whole texts through a tokenizer that ignores case and never joins text across white space.
 
-    Words recur, so their ids are remembered as bytes (little-endian 32-bit) and only new words
-    are tokenised.
+    Words recur, so their ids are remembered as bytes (little-endian 32-bit) and only new words are tokenised. Once the memory is full, it keeps the words
+    that came first, which are mostly the frequent ones.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task for each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        new = [word for word in set(words) if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(words))
-        if new:
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.encode("utf-8", "replace").lower().split() for text in texts]
+        new = list(set().union(*split) - self.known.keys())
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        ids = dict(zip(new, (np.array(one.ids, "<u4").tobytes() for one in found), strict=True))
+        out = [b"".join([self.known.get(word) or ids.get(word, b"") for word in words]) for words in split]
+        self.known.update(islice(ids.items(), max(REMEMBERED - len(self.known), 0)))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -71,21 +75,26 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = 4096,
     ``tokenizer`` is a tokenizer file that every worker can read. A null or blank text is a piece of the
     end token alone. ``with_ids`` adds the piece's ids as ``ids``, little-endian 32-bit binary.
     """
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    id_type = documents.schema["doc_id"].dataType
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _shared_tokenizer(tokenizer)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = words.encode(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]).astype({"doc_id": batch["doc_id"].dtype})
-
-    return documents.select("doc_id", "text").mapInPandas(cut, f"doc_id {id_type}, {PIECES}" + (", ids binary" if with_ids else ""))
+            # Runs of texts of about CHUNK characters together.
+            runs = batch["text"].str.len().cumsum() // CHUNK
+            for _, part in batch.groupby(runs, sort=False):
+                rows = []
+                for doc_id, ids in zip(part["doc_id"], words.encode(part["text"].tolist()), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        cut_ids = ids[at:at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids), *([cut_ids] if with_ids else [])))
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
+
+    # Ids travel as text: in pandas, a null would turn whole numbers into fractions.
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(cut, f"doc_id string, {PIECES}" + (", ids binary" if with_ids else "")).withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def fullest_combination(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
@@ -138,16 +147,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     ``pieces`` is read several times and must give the same rows each time, as a written table does.
-    Repeated rows are placed one by one.
+    Repeated rows are placed one by one. Columns of the added names are replaced.
     """
     shares = max(1, pieces.count() // SHARE)
-    keys = [c for c in pieces.columns if c not in ("share", "rank")]
-    spread = pieces.withColumn("share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
-    sizes = spread.groupBy("length", "share").agg(F.count("*").alias("n"))
-    before = sizes.withColumn("before", F.sum("n").over(
-        Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)))
+    keys = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    spread = pieces.withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(shares)))
+    sizes = spread.groupBy("length", "_share").agg(F.count("*").alias("_n"))
+    before = sizes.withColumn("_before", F.sum("_n").over(
+        Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)))
     # At most `capacity` rows, one for each length.
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["length"]: r["_n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("_n")).collect()}
     table: dict[int, list] = {}
     for length, *row in plan_sequences(counts, capacity):
         table.setdefault(length, []).append(row)
@@ -165,10 +174,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             out[at, 1] = offset + (ranks[at] - first) % each * size[at]
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    within = F.row_number().over(Window.partitionBy("length", "share").orderBy(F.xxhash64(*keys), *keys[:2])) - 1
-    ranked = (spread.withColumn("rank", within).join(before.select("length", "share", "before"), ["length", "share"])
-              .withColumn("at", place("length", F.coalesce("before", F.lit(0)) + F.col("rank"))))
-    return ranked.select(*keys, "at.sequence_id", "at.offset")
+    within = F.row_number().over(Window.partitionBy("length", "_share").orderBy(F.xxhash64(*keys), *keys[:2])) - 1
+    ranked = (spread.withColumn("_rank", within).join(before.select("length", "_share", "_before"), ["length", "_share"])
+              .withColumn("_at", place("length", F.coalesce("_before", F.lit(0)) + F.col("_rank"))))
+    return ranked.select(*keys, "_at.sequence_id", "_at.offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:

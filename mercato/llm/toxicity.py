@@ -40,7 +40,7 @@ WINDOW = 24
 #: Least log-likelihood ratio by which a word or its beginning counts as typical of toxic sentences.
 EVIDENT = 15.0
 #: A worker remembers the outputs of this many words.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: Words that the machine learns from.
 LETTERS = re.compile(r"[^\W\d_]{2,24}")
@@ -302,10 +302,10 @@ def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300,
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2500, sentences: int = 200) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class and ``sentences`` sentences of each.
 
-    The sentences of a longer document are picked by their hash. Only these rows reach the driver.
+    Sentences of more than 2,000 characters count as several; those of a longer document are picked by their hash. Only these rows reach the driver.
     """
     sample = labelled_sample(documents, labels, "toxic", per_class)
-    parts = F.array_sort(F.transform(F.split("text", r"[.!?\n]+"), lambda s: F.struct(F.xxhash64(s).alias("h"), F.substring(s, 1, 2000).alias("s"))))
+    parts = F.array_sort(F.transform(F.regexp_extract_all("text", F.lit(r"[^.!?\n]{1,2000}"), F.lit(0)), lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s"))))
     rows = sample.select(F.transform(F.slice(parts, 1, sentences), lambda p: p["s"]).alias("parts"), "label").collect()
     rows.sort(key=lambda r: (r["label"], r["parts"]))
     return train_toxicity([(i, s, r["label"]) for i, r in enumerate(rows) for s in r["parts"]])

@@ -180,6 +180,56 @@ def test_packing_places_every_token_once(odd):
     assert len(used) <= -(-expected // 512) + 1
 
 
+def test_token_ids_equal_those_of_the_plain_tokenizer(spark, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 3)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Two WORDS, don't.. Σας ÉTÉ", None, "two words again \u00a0 and 12 more", ""]
+    # The first id is too large for a fraction, which pandas would make of it beside a null.
+    documents = spark.createDataFrame(list(zip([2 ** 53 + 1, None, 3, 4], texts, strict=True)), "doc_id long, text string")
+    plain = packing.WordTokenizer(tokenizer).tokenizer
+    expected = {i: [*plain.encode(text or "", add_special_tokens=False).ids, packing.END] for i, text in zip([2 ** 53 + 1, None, 3, 4], texts, strict=True)}
+    pieces = packing.tokenized_pieces(documents, tokenizer, 4096, with_ids=True).collect()
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces} == expected
+    groups = near_duplicates.near_duplicates(documents, 3, 85).collect()
+    assert {r["doc_id"] for r in groups} == set(expected)
+
+
+def test_changed_copies_of_a_large_group_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW", 5)
+    rng = random.Random(12)
+    article = [f"{rng.choice(WORDS)}{i}" for i in range(120)]
+    texts = []
+    for _ in range(250):
+        words = list(article)
+        for at in rng.sample(range(120), rng.choice([1, 2, 4, 7, 12])):
+            words[at] = rng.choice(WORDS) + rng.choice("xyz")
+        texts.append(" ".join(words))
+    sets = [set(near_duplicates.shingles(text, 3).tolist()) for text in texts]
+    group = list(range(len(sets)))
+    for b, x in enumerate(sets):
+        for a in range(b):
+            both = len(sets[a] & x)
+            if 100 * both >= 85 * (len(sets[a]) + len(x) - both) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group)) and 1 < len(set(group)) < 250
+
+
+def test_words_are_counted_and_blank_texts_left_out(spark):
+    texts = ["two words \n\n", "one", " \t\n", "", None, "  a  b  c"]
+    documents = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert [r[0] for r in documents.select(mixing.word_count()).collect()] == [2, 1, 0, 0, 0, 3]
+    mixed = mixing.mix_sources(documents, {"lang": F.col("lang")}, {}, share=1.0)
+    assert {r["doc_id"] for r in mixed.collect()} == {0, 1, 5}
+
+
+def test_overlapping_spans_are_taken_by_score(spark):
+    spans = [(1, 0, 10, 0.6), (1, 8, 20, 0.7), (1, 18, 30, 0.8), (1, 30, 35, 0.1), (2, 0, 5, 0.5), (2, 0, 5, 0.5), (2, 2, 9, 0.5)]
+    chosen = personal_data._best(spark.createDataFrame(spans, "row long, start long, end long, score double"))
+    assert sorted(tuple(r) for r in chosen.collect()) == [(1, 0, 10), (1, 18, 30), (1, 30, 35), (2, 0, 5)]
+
+
 def test_fullest_combination_is_best():
     rng = random.Random(4)
     for _ in range(50):
