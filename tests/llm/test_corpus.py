@@ -280,6 +280,21 @@ def test_boilerplate_of_several_lines_counts_documents(spark):
     assert found == {i: 48 if i < 100 else 0 for i in found}
 
 
+@pytest.mark.parametrize("own_words", [3, 10])
+def test_pages_of_little_but_a_menu_are_rejected(spark, own_words):
+    rng = random.Random(12)
+    menu = "\n".join(" ".join(f"{rng.choice(WORDS)}{line}{'abcdef'[i]}" for i in range(6)) for line in "ghijklmnop")
+    own = lambda i: " ".join(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(own_words))
+    article = "\n".join(sentence(rng) for _ in range(10))
+    rows = [(i, f"{menu}\n{own(i)}", "a") for i in range(40)]
+    rows += [(100, f"{menu}\n{article}", "a"), (101, article, "b"), (102, None, "a")] + [(200 + i, article + " more" * (i % 2), "c") for i in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"] for r in line_rules.judge_documents(documents).where("kept").collect()}
+    assert kept == {100, 101} | {200 + i for i in range(30)}
+    texts = {r["doc_id"]: r["text"] for r in line_rules.clean_documents(documents).collect()}
+    assert texts.keys() == kept and texts[100] == texts[101] == article
+
+
 def test_personal_data_spans_and_redaction(odd):
     rows = {r["doc_id"]: r for r in personal_data.span_report(personal_data.find_personal_data(odd.where("text LIKE 'Mail%' OR text IS NULL"))).collect()}
     assert rows[8]["spans"] == "email:5:12,ip:16:24,card:26:45,phone:47:64"
