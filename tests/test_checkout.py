@@ -82,3 +82,12 @@ def test_placement_is_stable_and_consistent(spark, sf_dir):
             assert p.payment_intent_id == f"cod_{p.order_id}"
         else:
             assert p.payment_intent_id.startswith(f"tran_{p.order_id}_")
+
+
+def test_lines_of_large_cart_numbers_get_their_own_ids(spark):
+    products = _products(spark, [(1, "Bolt", "d", Decimal("1000.00"), None, "c", None, None, None, 5, 1, None)])
+    seqs = [1, 2, 7 * 2**40 - 1, 7 * 2**40, 10**14, 10**14 + 1, 2**52]
+    carts = spark.createDataFrame([_cart(seq, seq, [(1, 1, None, None)] * 17) for seq in seqs], REQUEST_SCHEMAS["carts"])
+    placed = K.place_orders(carts, products)
+    assert placed.orders.count() == len(seqs)
+    assert placed.lines.select("id").distinct().count() == placed.lines.count() == 17 * len(seqs)
