@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.operators import checkout as K
 from mercato.operators import lifecycle as L
@@ -93,6 +94,14 @@ def test_cart_stream_equals_batch_checkout(spark, sf_dir, tmp_path):
         assert sorted(map(str, got[name].collect())) == sorted(map(str, expected.select(got[name].columns).collect()))
 
 
+def test_cart_stream_with_large_cart_numbers(spark, small_dir, tmp_path):
+    carts = read_table(spark, small_dir, "carts").withColumn("seq", F.col("seq") + 10**14)
+    carts.coalesce(1).write.parquet(str(tmp_path / "carts"))
+    placed = SC.place_arriving(spark, stream(spark, str(tmp_path / "carts"), "carts"), read_store(spark, small_dir).products, str(tmp_path / "out"))
+    lines = placed["order_items"]
+    assert lines.select("id").distinct().count() == lines.count() > placed["store_orders"].count() > 0
+
+
 def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
     """A table gives the same rows from one file and from a folder of part files."""
     for table in ("carts", *STORE_TABLES):
