@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from html.entities import name2codepoint
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,8 @@ from mercato.session import materialize
 BLOCKED, ALLOWED = "=blocked", "=allowed"
 #: Characters of a page's title and a document's opening that are compared.
 TITLE = 60
-#: Words of one url that mining looks at; this bounds the combinations. Matching uses all words.
-MINED_WORDS = 12
+#: Words of one url that mining combines with each other; this bounds the combinations. A url's further words form further groups.
+GROUP_WORDS = 12
 
 
 def url_host(url: str = "url") -> Column:
@@ -62,16 +63,26 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_urls: int =
     """Word combinations (words, confidence, support) that predict blocking, from distinct urls (url, blocked).
 
     A rule needs the given share of the urls and at least ``min_urls``. A url with both labels counts as blocked. Fewer urls than that give no rules.
+    All words of a url are mined, but for those in too few blocked urls to be in any rule. Of more than ``GROUP_WORDS`` that are left, the most common
+    ones are combined with each other, then the next, so a url counts at most once for each combination.
     """
-    urls = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url").agg(F.max("blocked").alias("blocked"))
-    parts = urls.select("blocked", url_host().alias("host"), url_path().alias("path"))
-    items = parts.select(F.concat(F.slice(url_words(), 1, MINED_WORDS), F.array(F.when(F.col("blocked"), BLOCKED).otherwise(ALLOWED))).alias("items"))
-    items = materialize(items, "items")
-    count = items.count()
-    if count < min_urls:
-        return items.select(F.col("items").alias("words"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
-    found = FPGrowth(itemsCol="items", minSupport=max(min_support, min_urls / count), minConfidence=min_confidence).fit(items).associationRules
-    return found.where(F.col("consequent")[0] == BLOCKED).select(F.col("antecedent").alias("words"), "confidence", "support")
+    distinct = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url").agg(F.max("blocked").alias("blocked"))
+    parts = distinct.select(F.monotonically_increasing_id().alias("id"), "blocked", url_host().alias("host"), url_path().alias("path"))
+    urls = materialize(parts.select("id", "blocked", url_words().alias("words")), "urls")
+    count = urls.count()
+    least = max(ceil(min_support * count), min_urls)
+    words = urls.select("id", "blocked", F.explode("words").alias("word"))
+    common = words.groupBy("word").agg(F.count_if("blocked").alias("n")).where(F.col("n") >= least)
+    ordered = words.join(common, "word").groupBy("id", "blocked").agg(F.sort_array(F.collect_list(F.struct("n", "word")), asc=False)["word"].alias("words"))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(GROUP_WORDS))
+    groups = ordered.select("blocked", F.explode(F.transform(starts, lambda at: F.slice("words", at, GROUP_WORDS))).alias("words"))
+    items = materialize(groups.select(F.concat("words", F.array(F.when(F.col("blocked"), BLOCKED).otherwise(ALLOWED))).alias("items")), "items")
+    size = items.count()
+    if size < least:
+        return items.select(F.col("items").alias("words"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).limit(0)
+    # Half a url less than the least number, so that rounding can't ask for one more.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / size, minConfidence=min_confidence).fit(items).associationRules
+    return found.where(F.col("consequent")[0] == BLOCKED).select(F.col("antecedent").alias("words"), "confidence", (F.col("support") * size / count).alias("support"))
 
 
 def filter_urls(pages: DataFrame, kept: list[tuple[str, str]], mined: DataFrame) -> DataFrame:

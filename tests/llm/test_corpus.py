@@ -110,6 +110,13 @@ def test_rules_are_mined_from_labels(spark):
     assert ["path:win"] in [r["words"] for r in mined] and all("path:read" not in r["words"] for r in mined)
 
 
+def test_rules_are_mined_from_all_words_of_long_urls(spark):
+    path = "/".join(f"{word}{letter}" for word in WORDS for letter in "ab")
+    rows = [(f"http://site.net/{path}/{'win' if i % 2 else 'read'}/x{i}", bool(i % 2)) for i in range(60)]
+    mined = [r["words"] for r in url_filter.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean")).collect()]
+    assert ["path:win"] in mined and all("path:read" not in words for words in mined)
+
+
 def test_pages_take_the_label_of_the_document_with_their_title_line(spark):
     long = "Fish & chips & peas & " * 5
     # Made-up documents and pages: short first lines, entities, and titles cut to 60 characters before and after escaping.
