@@ -42,8 +42,10 @@ ACCOUNT = r"^[A-Z]{2}[0-9]{2}[0-9A-Z\x20]{11,}$"
 CREDENTIAL = r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key)\x20?[=:]?\x20?[\"']?$"
 KEY_PREFIX = r"^(?:AKIA|ASIA|ghp_|xox[abp]-|sk_live_)"
 AROUND = 24
-#: Different values that the trees learn from at most, half of them of each label.
-SAMPLE = 20_000
+#: In training, all different values of one label together weigh at most this much, so that many plain numbers don't outweigh few secrets.
+LABEL_WEIGHT = 10_000
+#: About as many values are put in order by one task.
+ORDERED = 20_000
 PRECISION = 0.98
 
 
@@ -126,20 +128,17 @@ def _features(proposals: DataFrame) -> tuple[DataFrame, list[str]]:
     return proposals.withColumns(columns), list(columns)
 
 
-def _training_values(labelled: DataFrame) -> DataFrame:
-    """(label, features, weight, test) of a bounded sample of each label's different values.
-
-    The weight is the number of values that one of the sample stands for, so precision is that of all values.
-    Every fourth value of a label is for the test.
-    """
+def _examples(labelled: DataFrame) -> DataFrame:
+    """(label, features, weight, test) of all different values of each label. About every fourth is for the test."""
     near = F.xxhash64("before", "after")
     values = materialize(labelled.groupBy("value", "label").agg(F.min_by("features", near).alias("features")), "values")
-    most, order = SAMPLE // 2, [F.xxhash64("value"), "value"]
-    parts = [values.where(F.col("label") == label).orderBy(*order).limit(most) for label in (0.0, 1.0)]
-    counts = values.groupBy("label").agg(F.greatest(F.count("*") / most, F.lit(1.0)).alias("weight"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(*order))  # at most SAMPLE rows
-    sample = parts[0].union(parts[1]).withColumn("test", place % 4 == 0).join(F.broadcast(counts), "label")
-    return materialize(sample.select("label", "features", "weight", "test"), "sample")
+    counts = {r["label"]: r["count"] for r in values.groupBy("label").count().collect()}
+    weight = F.lit(1.0)
+    for label, count in counts.items():
+        weight = F.when(F.col("label") == label, min(1.0, LABEL_WEIGHT / count)).otherwise(weight)
+    group = F.pmod(F.xxhash64("value"), F.lit(sum(counts.values()) // ORDERED + 1))
+    place = F.row_number().over(Window.partitionBy("label", group).orderBy(F.xxhash64("value"), "value"))
+    return materialize(values.select("label", "features", weight.alias("weight"), (place % 4 == 0).alias("test")), "examples")
 
 
 def _select(proposals: DataFrame) -> DataFrame:
@@ -153,17 +152,17 @@ def _select(proposals: DataFrame) -> DataFrame:
     rows = rows.withColumn("personal", _personal_number())
     label = F.when(F.col("personal") | (secret & F.col("value").rlike("[0-9]")), 1.0).when(unknown, None).when(F.col("sound").isNotNull() | plain, 0.0)
     rows = materialize(VectorAssembler(inputCols=names, outputCol="features").transform(rows.withColumn("label", label)), "proposals")
-    sample = _training_values(rows.where("label IS NOT NULL"))
-    known = {r["label"] for r in sample.where("NOT test").select("label").distinct().collect()}
+    examples = _examples(rows.where("label IS NOT NULL"))
+    known = {r["label"] for r in examples.where("NOT test").select("label").distinct().collect()}
     free = rows.where("sound IS NULL")
     # The longest personal number at a place goes before all scores.
     sure = free.where("personal").withColumn("score", 1.0 + F.col("end") - F.col("start"))
     if len(known) < 2:
         return _best(sure)
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5).fit(sample.where("NOT test"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, weightCol="weight").fit(examples.where("NOT test"))
     score = vector_to_array("probability")[1]
-    tested = model.transform(sample.where("test")).select(F.round(score, 2).alias("score"), "label", "weight").groupBy("score").agg(
-        F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n"))
+    tested = model.transform(examples.where("test")).select(F.round(score, 2).alias("score"), "label").groupBy("score").agg(
+        F.sum("label").alias("good"), F.count("*").alias("n"))
     above = Window.partitionBy(F.lit(0)).orderBy(F.desc("score"))  # at most 101 scores
     threshold = (tested.withColumn("precision", F.sum("good").over(above) / F.sum("n").over(above))
                  .where((F.col("precision") >= PRECISION) & (F.col("score") >= 0.5)).agg(F.min("score")).first()[0])

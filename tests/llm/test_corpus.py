@@ -312,7 +312,7 @@ def test_personal_data_spans_and_redaction(odd):
 
 
 def test_rare_credentials_are_learned_among_many_numbers(spark, monkeypatch):
-    monkeypatch.setattr(personal_data, "SAMPLE", 100)
+    monkeypatch.setattr(personal_data, "LABEL_WEIGHT", 50)
     rng = random.Random(9)
     # Made-up credentials for the test.
     keys = ["".join(rng.choices("abcdefghijkmnpqrstuvwxyz23456789", k=24)) + "7" for _ in range(12)]
@@ -321,6 +321,15 @@ def test_rare_credentials_are_learned_among_many_numbers(spark, monkeypatch):
     assert {(r["doc_id"], r["spans"][0]["start"], r["spans"][0]["end"]) for r in found} == {(9000 + i, 11, 36) for i in range(12)}
 
 
+def test_trees_learn_from_all_different_values(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "LABEL_WEIGHT", 50)
+    monkeypatch.setattr(personal_data, "ORDERED", 100)
+    rows = [(f"v{i % 400}", float(i % 400 < 40), f"b{i}", "", float(i)) for i in range(800)]
+    found = personal_data._examples(spark.createDataFrame(rows, "value string, label double, before string, after string, features double")).collect()
+    assert Counter((r["label"], round(r["weight"], 3)) for r in found) == {(1.0, 1.0): 40, (0.0, round(50 / 360, 3)): 360}
+    assert 80 <= sum(r["test"] for r in found) <= 100
+
+
 def test_personal_numbers_without_a_plus_are_redacted(spark):
     # Made-up numbers for the test; the bank account is a published example.
     texts = {"SSN 123-45-6789.": "SSN [secret].", "Ring 555-123-4567 now": "Ring [secret] now", "Ring (555) 123-4567 now": "Ring [secret] now",
