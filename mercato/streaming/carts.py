@@ -10,33 +10,38 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from mercato.operators import checkout as K
 from mercato.sources.schema import RAW_SCHEMAS, REQUEST_SCHEMAS
-from mercato.streaming.orders import STATE_STORE
+from mercato.streaming.orders import GROUPED, STATE_STORE
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("cart_id", T.LongType()),
     T.StructField("outcome", T.StringType()), T.StructField("order_id", T.LongType()),
     *[T.StructField(c, T.DecimalType(20, 2)) for c in ("subtotal", "tax_price", "shipping_price", "total_price")]])
+MARKED_SCHEMA = T.StructType([*REQUEST_SCHEMAS["carts"], T.StructField("_duplicate", T.BooleanType())])
+MarkedCart = Row(*MARKED_SCHEMA.names)
 TABLES = ("outcomes", "store_orders", "order_items", "shipping_info", "payments")
 
 
 class FirstSubmissions(StatefulProcessor):
-    """Marks every submission of a cart_id after its first."""
+    """Marks every submission of a cart_id after its first. A call handles up to ``GROUPED`` consecutive cart_ids, whose seen ones are one value."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seq long")
+        self.seen = handle.getValueState("seen", "cart_ids array<long>")
 
     def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
-        first = self.seen.get()[0] if self.seen.exists() else None
+        seen = set(self.seen.get()[0]) if self.seen.exists() else set()
+        before = len(seen)
         for cart in sorted(rows, key=lambda c: c["seq"]):
-            yield Row(**cart.asDict(), _duplicate=first is not None)
-            if first is None:
-                first = cart["seq"]
-                self.seen.update((first,))
+            # The group, which comes last, makes way for the mark.
+            yield MarkedCart(*cart[:-1], cart["cart_id"] in seen)
+            seen.add(cart["cart_id"])
+        if len(seen) > before:
+            self.seen.update((list(seen),))
 
 
 def place_arriving(spark: SparkSession, carts: DataFrame, products: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -45,8 +50,9 @@ def place_arriving(spark: SparkSession, carts: DataFrame, products: DataFrame, f
     A later run continues where the last one stopped, from its checkpoint.
     """
     spark.conf.set(*STATE_STORE)
-    marked = carts.groupBy("cart_id").transformWithState(
-        FirstSubmissions(), T.StructType([*REQUEST_SCHEMAS["carts"], T.StructField("_duplicate", T.BooleanType())]), "Append", "None")
+    columns = REQUEST_SCHEMAS["carts"].names
+    marked = carts.select(*columns, F.expr(f"cart_id DIV {GROUPED}").alias("group")).groupBy("group").transformWithState(
+        FirstSubmissions(), MARKED_SCHEMA, "Append", "None")
 
     def place(batch: DataFrame, batch_id: int) -> None:
         write = lambda df, table: df.write.mode("overwrite").parquet(f"{folder}/{table}/batch={batch_id}")

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from mercato.operators import checkout as K
@@ -94,6 +95,31 @@ def test_cart_stream_equals_batch_checkout(spark, sf_dir, tmp_path):
         assert sorted(map(str, got[name].collect())) == sorted(map(str, expected.select(got[name].columns).collect()))
 
 
+class HeldValue:
+    """A value of keyed state."""
+
+    value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_consecutive_carts_share_a_call_and_keep_their_own_submissions():
+    names = REQUEST_SCHEMAS["carts"].names
+    cart = lambda seq, cart_id: Row(*names, "group")(*[{"seq": seq, "cart_id": cart_id}.get(name) for name in names], 0)
+    step = SC.FirstSubmissions()
+    step.seen = HeldValue()
+    marks = lambda *carts: [(row["seq"], row["_duplicate"]) for row in step.handleInputRows((0,), iter(carts), None)]
+    assert marks(cart(3, 1), cart(1, 1), cart(2, 2)) == [(1, False), (2, False), (3, True)]
+    assert marks(cart(4, 2), cart(5, 3)) == [(4, True), (5, False)]
+
+
 def test_cart_stream_with_large_cart_numbers(spark, small_dir, tmp_path):
     carts = read_table(spark, small_dir, "carts").withColumn("seq", F.col("seq") + 10**14)
     carts.coalesce(1).write.parquet(str(tmp_path / "carts"))
