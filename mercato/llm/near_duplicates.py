@@ -42,6 +42,8 @@ RARITY_BITS = 17
 FEW = 30
 #: Shingles hashed into all registers at a time.
 CHUNK = 2_000
+#: Pairs whose similarity is estimated at a time.
+ESTIMATED = 500
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS, _SHIFTS = np.random.default_rng(11).integers(0, 2 ** 32, (2, REGISTERS), np.uint32)
@@ -93,6 +95,11 @@ _GRID = np.linspace(0, 1, 201)
 
 def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity of each pair, from register lists (one row each) and set sizes."""
+    parts = [slice(at, at + ESTIMATED) for at in range(0, len(a), ESTIMATED)]
+    return np.concatenate([np.zeros(0), *(_estimate(a[part], b[part], size_a[part], size_b[part]) for part in parts)])
+
+
+def _estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     above, below = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
     u = (size_a / (size_a + size_b))[:, None]
     chance = lambda x: -np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / np.log(BASE)
@@ -106,14 +113,19 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
 def _sketched(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, registers) of every document."""
 
+    def described(text: str | None) -> tuple[int, int | None, bytes | None]:
+        found = shingles(text, width)
+        return (len(found), _set_id(found), registers(found)) if len(found) else (0, None, None)
+
     def sketch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(text, width) for text in batch["text"]]
+            # One text's shingles are held at a time.
+            rows = [described(text) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
-                "n_shingles": [len(x) for x in found],
-                "set_id": pd.array([_set_id(x) if len(x) else None for x in found], "Int64"),
-                "registers": [registers(x) if len(x) else None for x in found],
+                "n_shingles": [n for n, _, _ in rows],
+                "set_id": pd.array([set_id for _, set_id, _ in rows], "Int64"),
+                "registers": [sketched for _, _, sketched in rows],
             })
 
     # Ids travel as text: in pandas, a null would turn whole numbers into fractions.

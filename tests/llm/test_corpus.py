@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,17 @@ def test_registers_merge_and_estimate():
     assert abs(estimate[0] - 0.5) < 0.12
 
 
+def test_similarity_of_many_pairs_takes_little_memory():
+    a, b = np.random.default_rng(3).integers(10, 14, (2, 5000, near_duplicates.REGISTERS), np.uint8)
+    sizes = np.full(5000, 300.0)
+    tracemalloc.start()
+    found = near_duplicates.estimate_similarity(a, b, sizes, sizes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    assert found[[0, 4999]].tolist() == [near_duplicates.estimate_similarity(a[i:i + 1], b[i:i + 1], sizes[:1], sizes[:1])[0] for i in (0, 4999)]
+
+
 def test_toxicity_learns_gapped_and_inserted_insults():
     rng = random.Random(1)
     # "glorpen" and "vazzik" are made-up insults for the test.
