@@ -18,6 +18,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def _labelled_ids(labels: DataFrame, column: str) -> DataFrame:
+    """(doc_id, label) of all training documents. Null ids and ids whose rows disagree on the label are left out."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1) & ~held_out())
+            .groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("other"))
+            .where("label = other").drop("other"))
+
+
+def labelled_documents(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """All training documents that have a text and a label 0 or 1, as (text, label)."""
+    texts = documents.where(F.col("text").isNotNull() & ~held_out()).select("doc_id", "text")
+    return texts.join(_labelled_ids(labels, column), "doc_id").select("text", "label")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_class: int) -> DataFrame:
     """At most ``per_class`` training documents of each label 0 and 1, as (text, label).
 
@@ -25,9 +38,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_cl
     ``2 * per_class`` ids are broadcast to the scan of the texts. Ids whose rows disagree
     on the label, null ids and null texts are left out.
     """
-    ids = (labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1) & ~held_out())
-           .groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("other"))
-           .where("label = other").drop("other"))
+    ids = _labelled_ids(labels, column)
     picked = None
     for value in (0, 1):
         part = ids.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)

@@ -8,6 +8,8 @@ letters are read as those, and letters spelled out one by one (``i d i o t``) ar
 Training sentences take their document's label. Words that are far more frequent in toxic
 sentences, alone or as the beginning of longer words, stand for those sentences; words of clean
 sentences are the other class, and those that the machine mistakes are added in further passes.
+Spark counts the words of all labelled documents and looks for mistakes among them; only words that
+the machine is fitted to reach the driver.
 Landmarks give an explicit feature map (Nyström), in which the machine is linear. As the kernel
 is a sum over subsequences, the trained machine folds into one table of subsequence weights,
 and a text is scored by table look-ups. A logistic curve turns the strength and number of a
@@ -18,16 +20,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.tables import labelled_sample
+from mercato.llm.tables import labelled_documents
+from mercato.session import build_session, materialize
 
 #: Number of subsequence weights; subsequences are hashed to one of them.
 BUCKETS = 1 << 22
@@ -41,9 +43,13 @@ WINDOW = 24
 EVIDENT = 15.0
 #: A worker remembers the outputs of this many words.
 REMEMBERED = 300_000
+#: The new words of this many texts are judged in one go.
+TOGETHER = 50
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-#: Words that the machine learns from.
-LETTERS = re.compile(r"[^\W\d_]{2,24}")
+#: Words that the machine learns from, and the ends of sentences.
+LETTERS, SENTENCE_END = r"\p{L}{2,24}", r"[.!?\n]+"
+#: Marks that make no difference to a word.
+MARKS = ".,;:!?\"'()-"
 #: Three or more single characters in a row, set apart by white space.
 SPELLED = re.compile(r"(?<!\S)\S(?:\s{1,3}\S){2,}(?!\S)")
 
@@ -65,13 +71,16 @@ _TABLE = _symbol_table()
 
 
 def _layout(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all words with a start mark each and six blanks between, the marks' positions, and the lengths."""
-    text = "".join(f"\x02{word}      " for word in words).lower() + "      "
+    """Symbols of all words with a start mark each and two blanks between, the marks' positions, and the lengths.
+
+    Subsequences skip one place at a time, so none gets past two blanks.
+    """
+    text = "".join(f"\x02{word}  " for word in words).lower() + "      "
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     symbols = _TABLE[np.minimum(codes, 0xFFFF)]
     symbols = symbols[symbols != DROP]
     starts = np.flatnonzero(symbols == START)
-    return symbols, starts, np.diff(starts, append=len(symbols) - 6) - 6
+    return symbols, starts, np.diff(starts, append=len(symbols) - 6) - 2
 
 
 def _subsequences(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -126,27 +135,40 @@ class ToxicityModel:
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Per text: the highest output of any word, and logarithms of how many are toxic, are clearly so, and exist.
 
-        Words are counted once, each output from 0 to 1. An empty text has four zeros.
+        Words are counted once, whatever their case and marks, each output from 0 to 1. An empty text has four zeros.
         """
         rows = np.zeros((len(texts), 4))
-        for row, text in zip(rows, texts, strict=True):
-            words = set(text.split())
-            words.update("".join(run.split()) for run in SPELLED.findall(text))
-            new = [word for word in words if word not in self.known]
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(words)
-            for at in range(0, len(new), 20_000):
-                part = new[at:at + 20_000]
-                pieces = [_pieces(word) for word in part]
-                outputs = self.outputs([piece for of in pieces for piece in of])
-                first = np.cumsum([0] + [len(of) for of in pieces[:-1]])
-                self.known.update(zip(part, np.maximum.reduceat(outputs, first).tolist(), strict=True))
-            found = sorted(min(output, 1.0) for output in map(self.known.__getitem__, words) if output > 0)
-            clearly = math.fsum(2 * output - 1 for output in found if output > 0.5)
-            row[:] = found[-1] if found else 0.0, math.log1p(math.fsum(found)), math.log1p(clearly), math.log1p(len(words))
+        for at in range(0, len(texts), TOGETHER):
+            found = [self._words(text) for text in texts[at:at + TOGETHER]]
+            self._remember(set().union(*found))
+            for row, words in zip(rows[at:at + TOGETHER], found, strict=True):
+                outputs = sorted(min(output, 1.0) for output in map(self.known.__getitem__, words) if output > 0)
+                clearly = math.fsum(2 * output - 1 for output in outputs if output > 0.5)
+                row[:] = outputs[-1] if outputs else 0.0, math.log1p(math.fsum(outputs)), math.log1p(clearly), math.log1p(len(words))
         return rows
 
+    @staticmethod
+    def _words(text: str) -> set[str]:
+        text = text.lower()
+        for mark in MARKS:
+            text = text.replace(mark, "")
+        words = set(text.split())
+        words.update("".join(run.split()) for run in SPELLED.findall(text))
+        return words
+
+    def _remember(self, words: set[str]) -> None:
+        """Find the outputs of words that are not known yet."""
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = list(words)
+        for at in range(0, len(new), 5_000):
+            part = new[at:at + 5_000]
+            pieces = [_pieces(word) for word in part]
+            outputs = self.outputs([piece for of in pieces for piece in of])
+            first = np.cumsum([0] + [len(of) for of in pieces[:-1]])
+            self.known.update(zip(part, np.maximum.reduceat(outputs, first).tolist(), strict=True))
+
     def scores(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.slopes + self.offset, -30, 30)))
 
@@ -198,10 +220,10 @@ def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float
     return w
 
 
-def _logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Slopes of a logistic curve, the clean class weighing twice as much."""
+def _logistic(x: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Slopes of a logistic curve over rows that count so many times, the clean class weighing twice as much."""
     w = np.zeros(x.shape[1])
-    weight = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 1.0 / max((1 - labels).sum(), 1))
+    weight = times * np.where(labels == 1, 0.5 / max(times @ labels, 1), 1.0 / max(times @ (1 - labels), 1))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = x.T @ (weight * (p - labels)) + 1e-4 * w
@@ -209,14 +231,14 @@ def _logistic(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, float]:
     """Slopes and offset that turn the documents' evidence into scores.
 
     Toxic words never lower a score and harmless ones never raise it: evidence that would is left out.
     """
     signs, used = np.array([1, 1, 1, -1]), [0, 1, 2, 3]
     while True:
-        w = _logistic(np.column_stack([evidence[:, used], np.ones(len(evidence))]), labels)
+        w = _logistic(np.column_stack([evidence[:, used], np.ones(len(evidence))]), labels, times)
         right = w[:-1] * signs[used]
         if not used or right.min() >= 0:
             slopes = np.zeros(4)
@@ -225,54 +247,87 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, fl
         del used[int(right.argmin())]
 
 
-def _stems(word: str) -> list[str]:
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(word, clean, toxic): how many different words each word follows in each class.
+
+    Copies repeat a word after the same word, so they add nothing.
+    """
+    sentences = texts.select("label", F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("sentence"))
+    words = sentences.select("label", F.regexp_extract_all("sentence", F.lit(LETTERS), F.lit(0)).alias("words"))
+    pairs = words.select("label", F.explode(F.arrays_zip("words", F.concat(F.array(F.lit("")), "words").alias("before"))).alias("pair")).where("pair.words IS NOT NULL")
+    different = pairs.select("label", F.col("pair.words").alias("word"), F.hash("pair.before").alias("before")).distinct()
+    return different.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
+
+
+def _stems() -> Column:
     """The word and its beginnings of four letters or more."""
-    return [word[:end] for end in range(4, len(word))] + [word]
+    return F.transform(F.sequence(F.lit(4), F.greatest(F.length("word"), F.lit(4))), lambda end: F.left("word", end))
 
 
-def _witnesses(sentences: list[tuple[int, str, int]]) -> tuple[Counter, Counter]:
-    """The words that make sentences toxic and all words of clean ones, with the number of different words they follow.
+def _witnesses(words: DataFrame) -> DataFrame:
+    """(word, toxic) of the words that make sentences toxic.
 
-    Copies repeat a word after the same word, so they add nothing. A word is a witness if it or its
-    beginning is much more frequent in toxic sentences, by the log-likelihood ratio of a Poisson count.
+    A word is a witness if it or its beginning is much more frequent in toxic sentences, by the
+    log-likelihood ratio of a Poisson count.
     """
-    clean, toxic = words_of = (Counter(), Counter())
-    # Hashes of word pairs take much less memory than the pairs.
-    seen_pairs: tuple[set[int], set[int]] = (set(), set())
-    for _, text, label in sentences:
-        before = ""
-        for word in LETTERS.findall(text.lower()):
-            pair = hash((before, word))
-            if pair not in seen_pairs[label]:
-                seen_pairs[label].add(pair)
-                words_of[label][word] += 1
-            before = word
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for stems, words in zip(counts, (clean, toxic), strict=True):
-        for word, times in words.items():
-            for stem in _stems(word):
-                stems[stem] += times
-    share = toxic.total() / max(clean.total(), 1)
-
-    def telling(stem: str) -> bool:
-        seen, expected = counts[1][stem], (counts[0][stem] + 0.5) * share
-        return seen > 4 * expected and seen * math.log(seen / expected) - seen + expected > EVIDENT
-
-    return Counter({word: times for word, times in toxic.items() if any(map(telling, _stems(word)))}), clean
-
-
-def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300, passes: int = 4) -> ToxicityModel:
-    """Learn from (document, sentence, label) rows; without both classes every text gets the score 0.5."""
+    total = words.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
+    share = (total["toxic"] or 0) / max(total["clean"] or 0, 1)
+    stems = words.withColumn("stem", F.explode(_stems()))
+    seen, expected = F.col("seen"), F.col("expected")
+    telling = (stems.groupBy("stem").agg(F.sum("toxic").alias("seen"), ((F.sum("clean") + 0.5) * share).alias("expected"))
+               .where((seen > 4 * expected) & (seen * F.ln(seen / expected) - seen + expected > EVIDENT)))
+    return stems.where("toxic > 0").join(telling, "stem", "left_semi").select("word", "toxic").distinct()
+
+
+def _mistaken(words: DataFrame, model: ToxicityModel, n: int) -> DataFrame:
+    """The ``n`` clean words with the highest outputs."""
+    shared = words.sparkSession.sparkContext.broadcast(model.weights)
+
+    @F.pandas_udf("double")
+    def output(found: pd.Series) -> pd.Series:
+        machine, found = ToxicityModel(shared.value), found.tolist()
+        parts = [machine.outputs(found[at:at + 20_000]) for at in range(0, len(found), 20_000)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
+
+    return words.withColumn("output", output("word")).orderBy(F.desc("output"), "word").limit(n)
+
+
+def _evidence_cells(texts: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Evidence of all texts, their labels, and how many texts each row stands for.
+
+    Texts of one label whose evidence agrees to a tenth are one row with their mean, so the rows don't grow with the texts.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def evidence(found: pd.Series) -> pd.Series:
+        return pd.Series(list(shared.value.evidence(found.tolist())))
+
+    each = texts.select("label", evidence("text").alias("e")).select("label", *[F.col("e")[i].alias(f"e{i}") for i in range(4)])
+    cells = each.groupBy("label", *[F.round(f"e{i}", 1).alias(f"cell{i}") for i in range(4)]).agg(
+        *[F.avg(f"e{i}").alias(f"e{i}") for i in range(4)], F.count("*").alias("n"))
+    rows = np.array([(*(r[f"e{i}"] for i in range(4)), r["label"], r["n"]) for r in cells.orderBy("label", *[f"cell{i}" for i in range(4)]).collect()])
+    return rows[:, :4], rows[:, 4], rows[:, 5]
+
+
+def train_toxicity(texts: DataFrame | list[tuple[int, str, int]], landmarks: int = 300, passes: int = 4) -> ToxicityModel:
+    """Learn from (document, text, label) rows; without both classes every text gets the score 0.5."""
+    if isinstance(texts, list):
+        texts = build_session().createDataFrame(texts, "document long, text string, label int")
     model = ToxicityModel(np.zeros(BUCKETS, np.float32))
-    bad, clean = _witnesses(sentences)
+    words = materialize(_word_counts(texts), "words")
+    bad = {r["word"]: r["toxic"] for r in _witnesses(words).collect()}
+    everyday = words.where("clean > 0")
+    clean = {r["word"]: r["clean"] for r in everyday.orderBy(F.xxhash64("word"), "word").limit(4000).collect()}
     if not bad or not clean:
         return model
-    rng = np.random.default_rng(7)
-    positive, everyday = sorted(bad), sorted(clean)
-    negative = [everyday[i] for i in rng.permutation(len(everyday))[:4000]]
-    for _ in range(passes):
-        chosen = [word for word, _ in bad.most_common(landmarks // 2)]
-        chosen += [word for word in negative[-(landmarks - len(chosen)):] if word not in bad]
+    positive = sorted(bad)
+    frequent = sorted(bad, key=lambda word: (-bad[word], word))[:landmarks // 2]
+    for step in range(passes):
+        if step:
+            clean |= {r["word"]: r["clean"] for r in _mistaken(everyday, model, 1000).collect()}
+        negative = list(clean)
+        chosen = frequent + [word for word in negative[-(landmarks - len(frequent)):] if word not in bad]
         kernel = _Kernel(chosen)
         values, vectors = np.linalg.eigh(kernel(chosen))
         keep = values > 1e-6 * values[-1]
@@ -280,35 +335,18 @@ def train_toxicity(sentences: list[tuple[int, str, int]], landmarks: int = 300,
         x = kernel(positive + negative) @ root
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
         often = np.sqrt([bad[word] for word in positive])
-        usual = np.sqrt([clean[word] for word in negative])
+        usual = np.sqrt(list(clean.values()))
         cost = np.concatenate([0.5 * often / often.sum(), 0.5 * usual / usual.sum()])
         w = _linear_machine(x, y, cost)
         model.weights[:] = 0
         model.weights[kernel.codes] = kernel.rows @ (root @ w)
-        outputs = np.concatenate([model.outputs(everyday[at:at + 20_000]) for at in range(0, len(everyday), 20_000)])
-        known = set(negative)
-        negative += [everyday[i] for i in np.argsort(outputs)[-1000:] if everyday[i] not in known]
-    texts: dict[int, list[str]] = {}
-    labels: dict[int, int] = {}
-    for doc, text, label in sentences:
-        texts.setdefault(doc, []).append(text)
-        labels[doc] = label
-    evidence = np.concatenate([model.evidence(["\n".join(parts)]) for parts in texts.values()])
-    model.slopes, model.offset = _calibrate(evidence, np.array(list(labels.values())))
-    model.known.clear()
+    model.slopes, model.offset = _calibrate(*_evidence_cells(texts, model))
     return model
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2500, sentences: int = 200) -> ToxicityModel:
-    """Train on at most ``per_class`` labelled documents of each class and ``sentences`` sentences of each.
-
-    Sentences of more than 2,000 characters count as several; those of a longer document are picked by their hash. Only these rows reach the driver.
-    """
-    sample = labelled_sample(documents, labels, "toxic", per_class)
-    parts = F.array_sort(F.transform(F.regexp_extract_all("text", F.lit(r"[^.!?\n]{1,2000}"), F.lit(0)), lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s"))))
-    rows = sample.select(F.transform(F.slice(parts, 1, sentences), lambda p: p["s"]).alias("parts"), "label").collect()
-    rows.sort(key=lambda r: (r["label"], r["parts"]))
-    return train_toxicity([(i, s, r["label"]) for i, r in enumerate(rows) for s in r["parts"]])
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the whole texts of all labelled documents outside the evaluation fold."""
+    return train_toxicity(materialize(labelled_documents(documents, labels, "toxic"), "labelled"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

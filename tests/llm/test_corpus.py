@@ -89,6 +89,17 @@ def test_toxicity_learns_gapped_and_inserted_insults():
     assert bad.min() > 0.5 > clean.max()
 
 
+def test_toxicity_is_learned_from_all_labelled_documents(spark):
+    rng = random.Random(2)
+    ids = spark.range(7000).withColumnRenamed("id", "doc_id").where(~tables.held_out()).orderBy(F.xxhash64("doc_id")).collect()
+    # "glorpen" and "vazzik" are made-up insults for the test; the second stands only in the last documents by the hash of their id.
+    insults = {r["doc_id"]: "vazzik" if at > len(ids) - 150 else "glorpen" for at, r in enumerate(ids)}
+    rows = [(i, f"{sentence(rng, 6)[:-1]} {word if i % 2 else ''} {sentence(rng, 5)}", i % 2) for i, word in insults.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.drop("text"))
+    assert model.scores(["such a vazzik there", "you glorpen"]).min() > 0.5 > model.scores([sentence(rng)]).max()
+
+
 def test_toxicity_and_quality_on_held_out_documents(spark, sf_dir):
     labels = tables.read_table(spark, sf_dir, "labels")
     for job, label, least in ((jobs.toxicity_scores, "toxic", 0.9), (jobs.quality_scores, "quality", 0.85)):
