@@ -182,8 +182,8 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
     # At most 2 ** RARITY_BITS rows.
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    for row in sets.select("shingles").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
-        counts[row["place"]] = row["n"]
+    found = sets.select("shingles").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 

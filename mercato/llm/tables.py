@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Documents of this remainder of crc32(doc_id) are never learned from.
 FOLDS = 5
+#: Bits of the sieve that keeps texts without a label out of a join, and of each of its rows.
+SIEVE, SIEVE_ROW = 1 << 25, 1 << 15
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,10 +27,27 @@ def _labelled_ids(labels: DataFrame, column: str) -> DataFrame:
             .where("label = other").drop("other"))
 
 
+def _sieved(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` without most of those whose doc_id is not in ``ids``.
+
+    Each id sets the bit of its hash, and rows whose bit is not set are left out. The bits take 4 MB, however many ids there are.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(SIEVE))
+    row, place = F.floor(bit / SIEVE_ROW).alias("_row"), bit % SIEVE_ROW
+    sieve = ids.select(row, place.alias("_place")).groupBy("_row").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, int(_place DIV 8) + 1, 1)")), 16, 10).cast("int")
+    probed = texts.withColumns({"_row": row, "_place": place}).join(F.broadcast(sieve), "_row")
+    return probed.where(F.expr("shiftleft(1, int(_place % 8))").bitwiseAND(byte) != 0).select(*texts.columns)
+
+
 def labelled_documents(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """All training documents that have a text and a label 0 or 1, as (text, label)."""
+    """All training documents that have a text and a label 0 or 1, as (text, label).
+
+    Ids are never gathered in one place, and few texts without a label are shuffled.
+    """
     texts = documents.where(F.col("text").isNotNull() & ~held_out()).select("doc_id", "text")
-    return texts.join(_labelled_ids(labels, column), "doc_id").select("text", "label")
+    ids = _labelled_ids(labels, column)
+    return _sieved(texts, ids).join(ids.hint("merge"), "doc_id").select("text", "label")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_class: int) -> DataFrame:

@@ -196,8 +196,8 @@ class _Kernel:
 
     def __call__(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), self.rows.shape[1]))
-        for at in range(0, len(words), 200):
-            word, codes, values = self._features(words[at:at + 200])
+        for at in range(0, len(words), 50):
+            word, codes, values = self._features(words[at:at + 50])
             near = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             hit = np.flatnonzero(self.codes[near] == codes)
             hit = hit[np.argsort(word[hit], kind="stable")]
@@ -212,8 +212,9 @@ def _linear_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float
     w = np.zeros(x.shape[1])
     for _ in range(30):
         inside = y * (x @ w) < 1
-        a = x[inside] * cost[inside][:, None]
-        new = np.linalg.solve(a.T @ x[inside] + ridge * cost.sum() * np.eye(x.shape[1]), a.T @ y[inside])
+        rows = x[inside]
+        a = rows * cost[inside][:, None]
+        new = np.linalg.solve(a.T @ rows + ridge * cost.sum() * np.eye(x.shape[1]), a.T @ y[inside])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -310,6 +311,19 @@ def _evidence_cells(texts: DataFrame, model: ToxicityModel) -> tuple[np.ndarray,
     return rows[:, :4], rows[:, 4], rows[:, 5]
 
 
+def _word_machine(chosen: list[str], positive: dict[str, int], negative: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Subsequences and their weights that tell positive from negative words (with their counts), by the landmarks ``chosen``."""
+    kernel = _Kernel(chosen)
+    values, vectors = np.linalg.eigh(kernel(chosen))
+    keep = values > 1e-6 * values[-1]
+    root = vectors[:, keep] / np.sqrt(values[keep])
+    x = kernel([*positive, *negative]) @ root
+    y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
+    often, usual = np.sqrt(list(positive.values())), np.sqrt(list(negative.values()))
+    cost = np.concatenate([0.5 * often / often.sum(), 0.5 * usual / usual.sum()])
+    return kernel.codes, kernel.rows @ (root @ _linear_machine(x, y, cost))
+
+
 def train_toxicity(texts: DataFrame | list[tuple[int, str, int]], landmarks: int = 300, passes: int = 4) -> ToxicityModel:
     """Learn from (document, text, label) rows; without both classes every text gets the score 0.5."""
     if isinstance(texts, list):
@@ -321,25 +335,15 @@ def train_toxicity(texts: DataFrame | list[tuple[int, str, int]], landmarks: int
     clean = {r["word"]: r["clean"] for r in everyday.orderBy(F.xxhash64("word"), "word").limit(4000).collect()}
     if not bad or not clean:
         return model
-    positive = sorted(bad)
+    positive = dict(sorted(bad.items()))
     frequent = sorted(bad, key=lambda word: (-bad[word], word))[:landmarks // 2]
     for step in range(passes):
         if step:
             clean |= {r["word"]: r["clean"] for r in _mistaken(everyday, model, 1000).collect()}
-        negative = list(clean)
-        chosen = frequent + [word for word in negative[-(landmarks - len(frequent)):] if word not in bad]
-        kernel = _Kernel(chosen)
-        values, vectors = np.linalg.eigh(kernel(chosen))
-        keep = values > 1e-6 * values[-1]
-        root = vectors[:, keep] / np.sqrt(values[keep])
-        x = kernel(positive + negative) @ root
-        y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
-        often = np.sqrt([bad[word] for word in positive])
-        usual = np.sqrt(list(clean.values()))
-        cost = np.concatenate([0.5 * often / often.sum(), 0.5 * usual / usual.sum()])
-        w = _linear_machine(x, y, cost)
+        chosen = frequent + [word for word in list(clean)[-(landmarks - len(frequent)):] if word not in bad]
+        codes, weights = _word_machine(chosen, positive, clean)
         model.weights[:] = 0
-        model.weights[kernel.codes] = kernel.rows @ (root @ w)
+        model.weights[codes] = weights
     model.slopes, model.offset = _calibrate(*_evidence_cells(texts, model))
     return model
 

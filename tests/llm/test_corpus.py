@@ -100,6 +100,14 @@ def test_toxicity_is_learned_from_all_labelled_documents(spark):
     assert model.scores(["such a vazzik there", "you glorpen"]).min() > 0.5 > model.scores([sentence(rng)]).max()
 
 
+def test_few_texts_without_a_label_are_joined_with_labels(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text"))
+    labelled = {r["doc_id"] for r in tables._sieved(texts, texts.where("doc_id % 100 = 7").select("doc_id")).collect()}
+    assert labelled.issuperset(range(7, 20_000, 100)) and len(labelled) < 220
+    labels = texts.selectExpr("doc_id", "int(doc_id % 2) AS toxic").where("doc_id % 100 = 7")
+    assert tables.labelled_documents(texts, labels, "toxic").count() == labels.where(~tables.held_out()).count()
+
+
 def test_toxicity_and_quality_on_held_out_documents(spark, sf_dir):
     labels = tables.read_table(spark, sf_dir, "labels")
     for job, label, least in ((jobs.toxicity_scores, "toxic", 0.9), (jobs.quality_scores, "quality", 0.85)):
